@@ -1,0 +1,16 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only when a count proves it has at most ``max_rows`` rows.
+
+    Otherwise the frame is returned unchanged and Spark (with adaptive
+    execution) picks a shuffle join, splitting skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
