@@ -112,6 +112,17 @@ class VersionedTable:
             dict(r.properties or {}),
         )
 
+    def has_parameter(self, key: str, value: str) -> bool:
+        """Did any version record ``key = value`` among its parameters (e.g. a batch id)?"""
+        log = self._log_df()
+        return log.where(F.col("operation_parameters")[key] == F.lit(value)).limit(1).count() > 0
+
+    def tag_latest(self, key: str, value: str) -> None:
+        """Record ``key = value`` on a new, data-neutral version (marks a batch as applied)."""
+        prev = self.commit_info()
+        self._commit("TAG", prev.schema, prev.segments, parameters={key: value},
+                     metrics={"num_rows": prev.metrics.get("num_rows", 0)}, count_rows=False)
+
     def latest_version(self) -> int:
         return self.commit_info().version
 
@@ -252,6 +263,8 @@ class VersionedTable:
 
     def _affected(self, current: DataFrame, cond: Column) -> list[str]:
         """Segments holding at least one row where ``cond`` holds (a small list)."""
+        if not current.inputFiles():
+            return []
         hits = current.where(cond).select(_segment_of_file().alias("seg")).distinct().collect()
         return [r.seg for r in hits]
 
@@ -311,6 +324,13 @@ class VersionedTable:
         bad = ch.ambiguous_matches(current, source, keys).limit(1).count()
         if bad:
             raise ValueError("a target row matches several source rows")
+        if not prev.segments:
+            merged = ch.merge_rows(self.spark.createDataFrame([], prev.schema), source, keys, clauses,
+                                   null_safe=null_safe)
+            new_schema = ch.widen(schema, source.schema) if evolve_schema else schema
+            seg = self._write_segment(self._prepare(ch.align_to(merged, new_schema), prev.properties))
+            return self._commit("MERGE", new_schema, [seg], parameters={"keys": ",".join(keys)},
+                                timestamp=timestamp)
         key_rows = source.select(*keys).distinct()
         located = current.select(*keys, _segment_of_file().alias("seg"))
         hit = located.join(key_rows, keys, "left_semi") if not null_safe else located.join(
