@@ -469,7 +469,7 @@ class VersionedTable:
         )
 
     def optimize(self, target_file_bytes: int = 128 * 1024 * 1024, timestamp=None,
-                 cluster_by: list[str] | None = None) -> Commit:
+                 cluster_by: list[str] | None = None, force: bool = False) -> Commit:
         """``OPTIMIZE`` (optionally ``ZORDER BY``): the same rows in fewer, target-sized files.
 
         A table already in one file per target size and not asked to cluster
@@ -481,7 +481,7 @@ class VersionedTable:
         files = self.files().agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).collect()[0]
         n_files, n_bytes = int(files.n or 0), int(files.b or 0)
         wanted = max(1, math.ceil(n_bytes / target_file_bytes))
-        if cluster_by is None and n_files <= wanted:
+        if cluster_by is None and n_files <= wanted and not force:
             return prev
         rows = self._read_segments(prev.schema, prev.segments)
         if cluster_by:
