@@ -6,7 +6,19 @@ envelope follows the usual Kafka record layout with binary key and value.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+)
+
+
+def _struct(*fields) -> StructType:
+    return StructType([StructField(n, t, True) for n, t in fields])
+
+
+ITEM_TYPE = _struct(
+    ("coupon", StringType()), ("item_id", StringType()), ("item_name", StringType()),
+    ("item_revenue_in_usd", DoubleType()), ("price_in_usd", DoubleType()), ("quantity", LongType()),
+)
 
 # One line item of a cart or an order.
 ITEM_DDL = (
@@ -23,7 +35,15 @@ EVENT_DDL = (
     f"items ARRAY<{ITEM_DDL}>, "
     "traffic_source STRING, user_first_touch_timestamp BIGINT, user_id STRING"
 )
-EVENT_SCHEMA = StructType.fromDDL(EVENT_DDL)
+EVENT_SCHEMA = _struct(
+    ("device", StringType()),
+    ("ecommerce", _struct(("purchase_revenue_in_usd", DoubleType()), ("total_item_quantity", LongType()),
+                          ("unique_items", LongType()))),
+    ("event_name", StringType()), ("event_previous_timestamp", LongType()), ("event_timestamp", LongType()),
+    ("geo", _struct(("city", StringType()), ("state", StringType()))),
+    ("items", ArrayType(ITEM_TYPE, True)),
+    ("traffic_source", StringType()), ("user_first_touch_timestamp", LongType()), ("user_id", StringType()),
+)
 
 # Output column order of decoded events.
 EVENT_COLUMNS = [
@@ -35,7 +55,10 @@ EVENT_COLUMNS = [
 ENVELOPE_DDL = (
     "key BINARY, offset BIGINT, partition INT, timestamp BIGINT, topic STRING, value BINARY"
 )
-ENVELOPE_SCHEMA = StructType.fromDDL(ENVELOPE_DDL)
+ENVELOPE_SCHEMA = _struct(
+    ("key", BinaryType()), ("offset", LongType()), ("partition", IntegerType()), ("timestamp", LongType()),
+    ("topic", StringType()), ("value", BinaryType()),
+)
 
 # One order of the shop's order system (transaction time in microseconds).
 PURCHASE_DDL = (
@@ -43,7 +66,11 @@ PURCHASE_DDL = (
     "total_item_quantity BIGINT, purchase_revenue_in_usd DOUBLE, unique_items BIGINT, "
     f"items ARRAY<{ITEM_DDL}>"
 )
-PURCHASE_SCHEMA = StructType.fromDDL(PURCHASE_DDL)
+PURCHASE_SCHEMA = _struct(
+    ("order_id", LongType()), ("user_id", StringType()), ("email", StringType()),
+    ("transaction_timestamp", LongType()), ("total_item_quantity", LongType()),
+    ("purchase_revenue_in_usd", DoubleType()), ("unique_items", LongType()), ("items", ArrayType(ITEM_TYPE, True)),
+)
 
 # The purchase export as delimited text: items travel as JSON text.
 PURCHASE_CSV_DDL = (

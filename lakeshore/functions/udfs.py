@@ -9,6 +9,7 @@ the one to use on large tables; prefer a built-in expression
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _first_letter(s):
@@ -17,10 +18,10 @@ def _first_letter(s):
     return s[0]
 
 
-first_letter_udf = F.udf(_first_letter, "string")
+first_letter_udf = F.udf(_first_letter, StringType())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def first_letter_pandas(s: pd.Series) -> pd.Series:
     # astype("string") keeps an all-NULL batch typed for the Arrow conversion.
     return s.astype("string").str.slice(0, 1).replace("", pd.NA).astype("string")

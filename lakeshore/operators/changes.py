@@ -18,7 +18,10 @@ class SchemaMismatch(ValueError):
     """A write whose columns do not fit the table."""
 
 
-def as_column(expr: Column | str | bool | None) -> Column:
+def as_column(expr) -> Column:
+    """A Column from a Column, a SQL expression string, a bool, None (true) or a callable."""
+    if callable(expr) and not isinstance(expr, Column):
+        expr = expr()
     if expr is None:
         return F.lit(True)
     if isinstance(expr, bool):

@@ -24,7 +24,7 @@ class RuleViolation(RuntimeError):
 @dataclass(frozen=True)
 class Rule:
     name: str
-    condition: Column | str
+    condition: object  # Column, SQL string or a callable returning a Column
     action: str = WARN
 
     def passes(self) -> Column:

@@ -167,3 +167,25 @@ def update_outcomes(log: DataFrame) -> DataFrame:
 def log_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, outcome and written rows of every pipeline update."""
     return update_outcomes(_log(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the event log, used by the tests.
+LOG_AUDIT_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) * FROM event_log WHERE event_type = 'user_action')
+SELECT id, timestamp, origin.update_id AS update_id,
+  CASE WHEN json_valid(details) THEN json_extract_string(details, '$.user_action.action') END AS action,
+  CASE WHEN json_valid(details) THEN json_extract_string(details, '$.user_action.user_name') END AS user_name
+FROM e
+"""
+
+LOG_QUALITY_METRICS_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) * FROM event_log
+           WHERE event_type = 'flow_progress' AND json_valid(details)),
+     x AS (SELECT origin.update_id AS update_id,
+                  unnest(from_json(json_extract(details, '$.flow_progress.data_quality.expectations'),
+                         '[{"name":"VARCHAR","dataset":"VARCHAR","passed_records":"BIGINT","failed_records":"BIGINT"}]')) AS r
+           FROM e)
+SELECT update_id, r.dataset AS dataset, r.name AS name, sum(r.passed_records)::BIGINT AS passed_records,
+       sum(r.failed_records)::BIGINT AS failed_records
+FROM x GROUP BY ALL
+"""

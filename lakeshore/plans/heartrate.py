@@ -194,3 +194,24 @@ def read_recordings_enriched(spark: SparkSession, storage: str) -> DataFrame:
 
 def read_daily_patient_avg(spark: SparkSession, storage: str) -> DataFrame:
     return VersionedTable(spark, f"{_root(spark, storage)}/daily_patient_avg").read()
+
+
+# Reference SQL (DuckDB dialect) over the readings and patients, used by the tests.
+_ENRICHED_CTE = """
+WITH enriched AS (
+  SELECT r.device_id::INTEGER AS device_id, r.mrn, r.heartrate,
+         to_timestamp(trunc(r.time))::TIMESTAMP AS time, p.name
+  FROM recordings r JOIN patients p ON r.mrn = p.mrn
+  WHERE r.heartrate > 0
+)
+"""
+
+HEARTRATE_ROW_FILTER_SQL = _ENRICHED_CTE + """
+SELECT mrn::VARCHAR AS mrn, time, device_id, heartrate FROM enriched WHERE device_id < 30
+"""
+
+HEARTRATE_MASKED_SQL = _ENRICHED_CTE + """
+SELECT CASE WHEN length(mrn::VARCHAR) > 2 THEN repeat('*', length(mrn::VARCHAR) - 2) ELSE '' END
+       || right(mrn::VARCHAR, 2) AS mrn, time, device_id, heartrate
+FROM enriched
+"""

@@ -151,3 +151,11 @@ def files_inventory(feed: DataFrame, file_col: str = "file_name", time_col: str
 def order_files_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files making up the order feed, with rows and time range per file."""
     return files_inventory(read_table(spark, data_dir, "order_feed"))
+
+
+# Reference SQL (DuckDB dialect) over the order feed, used by the tests.
+ORDER_FILES_INVENTORY_SQL = """
+SELECT file_name, count(*)::BIGINT AS row_count, min(order_timestamp) AS first_order_ts,
+       max(order_timestamp) AS last_order_ts
+FROM order_feed GROUP BY file_name
+"""

@@ -187,3 +187,48 @@ def item_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.selectExpr(
         "item_id", "name", "price", "item_preference(name, CAST(price AS INT)) AS preference"
     )
+
+
+# Reference SQL (DuckDB dialect) over the purchase feed, used by the tests.
+PURCHASES_DUPLICATE_ORDERS_SQL = """
+SELECT order_id, count(*)::BIGINT AS occurrences FROM purchases GROUP BY order_id HAVING count(*) >= 2
+"""
+
+TOP_REVENUE_PURCHASES_SQL = """
+SELECT (row_number() OVER (ORDER BY purchase_revenue_in_usd DESC, order_id ASC))::INTEGER AS rank,
+       order_id, user_id, purchase_revenue_in_usd
+FROM (SELECT DISTINCT order_id, user_id, purchase_revenue_in_usd FROM purchases
+      WHERE purchase_revenue_in_usd IS NOT NULL)
+ORDER BY purchase_revenue_in_usd DESC, order_id ASC
+LIMIT 10
+"""
+
+ITEM_PURCHASES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM purchases),
+     lines AS (SELECT order_id, user_id, unnest(items) AS item FROM d)
+SELECT order_id, user_id, item.item_id AS item_id, item.quantity AS quantity,
+       item.item_revenue_in_usd AS item_revenue_in_usd, p.name, p.price
+FROM lines JOIN product_lookup p ON item.item_id = p.item_id
+"""
+
+SALES_PRODUCT_FLAGS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM purchases)
+SELECT order_id,
+  CASE WHEN len(list_filter(items, lambda x: x.item_name LIKE '%Mattress')) > 0 THEN true
+       WHEN len(list_filter(items, lambda x: x.item_name IS NULL)) > 0 THEN NULL ELSE false END AS mattress,
+  CASE WHEN len(list_filter(items, lambda x: x.item_name LIKE '%Pillow')) > 0 THEN true
+       WHEN len(list_filter(items, lambda x: x.item_name IS NULL)) > 0 THEN NULL ELSE false END AS pillow
+FROM d
+"""
+
+ITEM_REVENUE_CENTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM purchases)
+SELECT order_id, list_transform(items, lambda x: trunc(x.item_revenue_in_usd * 100)::INTEGER) AS item_revenues
+FROM d
+"""
+
+SALE_ANNOUNCEMENT_SQL = """
+SELECT item_id, name, price,
+  'The ' || name || ' is on sale for $' || round(trunc(price)::INTEGER * 0.8)::BIGINT::VARCHAR AS message
+FROM product_lookup
+"""

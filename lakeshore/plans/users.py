@@ -84,3 +84,36 @@ def email_first_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     register_first_letter(spark)
     users = _users(spark, data_dir)
     return users.selectExpr("user_id", "email", "first_letter(email) AS first_letter")
+
+
+# Reference SQL (DuckDB dialect) over the raw user export, used by the tests.
+USERS_PROFILE_COUNTS_SQL = """
+SELECT count(*)::BIGINT AS total_rows, count(user_id)::BIGINT AS n_user_id,
+       count(user_first_touch_timestamp)::BIGINT AS n_user_first_touch_timestamp,
+       count(email)::BIGINT AS n_email, count(updated)::BIGINT AS n_updated,
+       count(*) FILTER (WHERE email IS NULL)::BIGINT AS missing_email
+FROM shop_users
+"""
+
+USERS_DISTINCT_PAIRS_SQL = """
+SELECT count(*)::BIGINT AS distinct_pairs
+FROM (SELECT DISTINCT user_id, user_first_touch_timestamp FROM shop_users WHERE user_id IS NOT NULL)
+"""
+
+USERS_UNIQUE_CHECK_SQL = """
+WITH c AS (
+  SELECT user_id, user_first_touch_timestamp, max(email) AS email
+  FROM shop_users WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT CASE WHEN (SELECT count(*) FROM c) = 0 THEN NULL
+            ELSE coalesce((SELECT max(n) FROM (SELECT count(*) n FROM c GROUP BY user_id)) <= 1, true) END
+         AS no_duplicate_ids,
+       CASE WHEN (SELECT count(*) FROM c) = 0 THEN NULL
+            ELSE coalesce((SELECT max(n) FROM (SELECT count(*) n FROM c WHERE email IS NOT NULL GROUP BY email)) <= 1, true) END
+         AS at_most_one_id
+"""
+
+EMAIL_FIRST_LETTER_SQL = """
+SELECT user_id, email, CASE WHEN email IS NULL OR email = '' THEN NULL ELSE left(email, 1) END AS first_letter
+FROM shop_users
+"""
