@@ -22,9 +22,7 @@ from lakeshore.operators.changes import WhenMatchedUpdate, WhenNotMatchedInsert
 from lakeshore.operators.quality import DROP, Rule, keep_passing, rule_counts
 from lakeshore.operators.versions import VersionedTable
 from lakeshore.session import read_table, use_utc
-from lakeshore.streaming.ingest import (
-    csv_stream, evolve_schema, infer_schema, json_lines_stream, run_available, with_hints,
-)
+from lakeshore.streaming.ingest import csv_stream, evolve_schema, json_lines_stream, run_available
 from lakeshore.streaming.pipeline import Pipeline
 from lakeshore.streaming.tables import AppendTable
 
@@ -142,8 +140,7 @@ def run_heartrate_pipeline(spark: SparkSession, readings_landing: str, patients_
     use_utc(spark)
     p = Pipeline(spark, "heartrate", storage, clock=clock)
     with p.update() as u:
-        found = with_hints(infer_schema(spark, readings_landing), READING_HINTS)
-        schema = evolve_schema(spark, u.checkpoint("recordings_schema"), found)
+        schema = evolve_schema(spark, u.checkpoint("recordings_schema"), readings_landing, hints=READING_HINTS)
         readings = json_lines_stream(spark, readings_landing, schema, provenance=False).drop("_rescued_data")
         patients = csv_stream(spark, patients_landing, StructType.fromDDL(PATIENT_DDL), provenance=False)
         typed = typed_readings(readings)

@@ -29,14 +29,8 @@ DEFAULT_CUTOFF = "2021-01-01 00:00:00"
 def ingest_bronze(u: Update, spark: SparkSession, landing: str, name: str,
                   all_text: bool = False, hints: str | None = None) -> AppendTable:
     """Landed JSON files to an append-only bronze table, each file once."""
-    from lakeshore.streaming.ingest import all_strings, with_hints
-
     bronze = AppendTable(spark, u.table(name))
-    found = infer_schema(spark, landing)
-    if all_text:
-        found = all_strings(found)
-    found = with_hints(found, hints)
-    schema = evolve_schema(spark, u.checkpoint(f"{name}_schema"), found)
+    schema = evolve_schema(spark, u.checkpoint(f"{name}_schema"), landing, all_text=all_text, hints=hints)
     u.flow_definition(name, [], "APPEND")
 
     def write(batch: DataFrame, batch_id: int) -> None:

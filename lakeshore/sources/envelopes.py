@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.json import is_json_object
+from pyspark.sql.types import StringType, StructField, StructType
+
 from lakeshore.functions.schemas import ENVELOPE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 
 MESSAGE_ID = ["topic", "partition", "offset"]
+_CORRUPT = "_unparsed"
 
 
 def read_landed_envelopes(spark: SparkSession, path: str) -> DataFrame:
@@ -38,18 +41,30 @@ def decode(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_events(decoded: DataFrame, keep: list[str] | None = None,
+                 fields: list[str] | None = None) -> DataFrame:
     """Typed, flattened site events from decoded envelopes.
 
     Messages whose value is not a JSON object are left out (see
     :func:`quarantined`). Fields missing, null or of the wrong JSON type come
-    back NULL one by one; undeclared fields are ignored.
+    back NULL one by one; undeclared fields are ignored. ``fields`` limits the
+    parse to the fields a report needs.
+
+    The value is parsed once. The parser flags records it could not fully
+    read; only those few are checked again for being a JSON object at all.
     """
     keep = keep if keep is not None else ["key", "partition", "offset"]
-    parsed = decoded.where(is_json_object(F.col("value"))).select(
-        *keep, F.from_json("value", EVENT_SCHEMA).alias("e")
+    wanted = [f for f in EVENT_SCHEMA.fields if fields is None or f.name in fields]
+    schema = StructType(wanted + [StructField(_CORRUPT, StringType(), True)])
+    parsed = decoded.select(
+        *keep, "value",
+        F.from_json("value", schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("e"),
     )
-    return parsed.select(*keep, *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS])
+    ok = F.col("e").isNotNull() & F.when(F.col(f"e.{_CORRUPT}").isNull(), F.lit(True)).otherwise(
+        is_json_object(F.col("value")))
+    names = [f.name for f in wanted]
+    ordered = [c for c in EVENT_COLUMNS if c in names]
+    return parsed.where(ok).select(*keep, *[F.col(f"e.{c}").alias(c) for c in ordered])
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
@@ -57,12 +72,13 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     return decoded.where(~is_json_object(F.col("value")) | F.col("value").isNull())
 
 
-def site_events(envelopes: DataFrame) -> DataFrame:
+def site_events(envelopes: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Each message's parsed event once: the shared input of the event reports.
 
-    The value is parsed before redeliveries are removed, so the de-duplication
-    shuffle carries only the event fields a report actually reads (Catalyst
-    prunes the rest of the parse), not the raw value bytes.
+    The value is parsed (only ``fields``) before redeliveries are removed, so
+    the de-duplication shuffle carries just those fields, not the raw value
+    bytes. Redeliveries are exact copies, so de-duplicating the projected rows
+    (a hash aggregation, combined map-side) keeps each message once.
     """
-    events = parse_events(decode(envelopes), keep=["key", "topic", "partition", "offset"])
-    return events.dropDuplicates(MESSAGE_ID)
+    events = parse_events(decode(envelopes), keep=MESSAGE_ID, fields=fields)
+    return events.distinct()

@@ -36,9 +36,9 @@ def with_hints(schema: StructType, hints: str | None) -> StructType:
     return StructType(fields + list(hinted.values()))
 
 
-def infer_schema(spark: SparkSession, source: str, fmt: str = "json", options: dict | None = None,
+def infer_schema(spark: SparkSession, source, fmt: str = "json", options: dict | None = None,
                  modified_after: str | None = None) -> StructType:
-    """Schema of the files under ``source`` (or only those modified after a time)."""
+    """Schema of the files under ``source`` (a folder or a list of files)."""
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true").options(**(options or {}))
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
@@ -46,12 +46,16 @@ def infer_schema(spark: SparkSession, source: str, fmt: str = "json", options: d
     return StructType([f for f in schema.fields if f.name != "_corrupt_record"])
 
 
-def saved_schema(spark: SparkSession, location: str) -> StructType | None:
-    """The schema saved at ``location`` by :func:`save_schema`, if any."""
+def _schema_lines(spark: SparkSession, location: str):
     if not paths.exists(spark, location):
-        return None
-    text = spark.read.text(location).orderBy(F.col("value").desc()).first()
-    return StructType.fromJson(json.loads(text.value.split("\t", 1)[1])) if text else None
+        return []
+    return sorted(r.value for r in spark.read.text(location).collect())  # one short line per version
+
+
+def saved_schema(spark: SparkSession, location: str) -> StructType | None:
+    """The latest schema saved at ``location`` by :func:`save_schema`, if any."""
+    lines = _schema_lines(spark, location)
+    return StructType.fromJson(json.loads(lines[-1].split("\t")[1])) if lines else None
 
 
 def save_schema(spark: SparkSession, location: str, schema: StructType, generation: int) -> None:
@@ -62,16 +66,38 @@ def save_schema(spark: SparkSession, location: str, schema: StructType, generati
     )
 
 
-def evolve_schema(spark: SparkSession, location: str, found: StructType) -> StructType:
-    """Saved schema widened with new fields of ``found``; saved again when it grew."""
+def evolve_schema(spark: SparkSession, location: str, source: str, all_text: bool = False,
+                  hints: str | None = None, fmt: str = "json") -> StructType:
+    """The saved schema, widened with fields found in files not inferred before.
+
+    The folder is listed (metadata only) and compared with the files already
+    inferred, kept beside the schema; only new files are read for inference,
+    so each run's cost follows the new data, not everything ever landed. New
+    fields are appended; known fields keep their type, so a later file with
+    another type for a known field rescues that value instead of changing
+    the column.
+    """
+    from lakeshore.sources.files import file_listing
+
+    def shape(found: StructType) -> StructType:
+        return with_hints(all_strings(found) if all_text else found, hints)
+
+    seen_path = f"{location}/_inferred_files"
+    listing = file_listing(spark, source).select("path")
+    if paths.exists(spark, seen_path):
+        listing = listing.join(spark.read.parquet(seen_path), "path", "left_anti")
+    new_files = [r.path for r in listing.collect()]  # paths only: file-listing metadata
+    lines = _schema_lines(spark, location)
     old = saved_schema(spark, location)
-    if old is None:
-        save_schema(spark, location, found, 0)
-        return found
-    merged = widen(old, found)
-    if len(merged.fields) != len(old.fields):
-        current = spark.read.text(location).count()
-        save_schema(spark, location, merged, current)
+    if not new_files:
+        if old is None:
+            raise FileNotFoundError(f"no files to infer a schema from under {source}")
+        return old
+    found = shape(infer_schema(spark, new_files, fmt))
+    merged = found if old is None else widen(old, found)
+    if old is None or len(merged.fields) != len(old.fields):
+        save_schema(spark, location, merged, len(lines))
+    spark.createDataFrame([(p,) for p in new_files], "path STRING").write.mode("append").parquet(seen_path)
     return merged
 
 
