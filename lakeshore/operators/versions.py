@@ -166,19 +166,37 @@ class VersionedTable:
     def _new_segment(self) -> str:
         return f"{self.root}/data/seg-{uuid.uuid4().hex}"
 
+    def _bucketing(self, props: dict) -> tuple[list[str], int] | None:
+        cols = props.get("bucket_columns")
+        return (cols.split(","), int(props["num_buckets"])) if cols else None
+
     def _write_segment(self, df: DataFrame, num_files: int | None = None,
-                       max_records_per_file: int | None = None) -> str:
+                       max_records_per_file: int | None = None, props: dict | None = None) -> list[str]:
+        """Write rows as a new segment; returns its manifest entries.
+
+        A table bucketed on its key (``bucket_columns``, ``num_buckets``) writes
+        one folder per hash bucket, each its own manifest entry, so a later
+        merge rewrites only the buckets its keys fall into.
+        """
         path = self._new_segment()
+        bucketing = self._bucketing(props if props is not None else self.commit_info().properties)
+        if bucketing:
+            cols, n = bucketing
+            df = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n))).repartition(n, "_bucket")
+            df.write.mode("error").partitionBy("_bucket").parquet(path)
+            from lakeshore.paths import list_dirs
+            return list_dirs(self.spark, f"{path}/_bucket=*")
         if num_files is not None:
             df = df.repartition(num_files)
         writer = df.write.mode("error")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(path)
-        return path
+        return [path]
 
     def _count(self, schema: StructType, segments: list[str]) -> int:
-        return self._read_segments(schema, segments).count()
+        """Rows in segments (answered from Parquet footers; no data pages are read)."""
+        return self._read_segments(schema, segments).count() if segments else 0
 
     def _commit(self, operation: str, schema: StructType, segments: list[str], parameters=None,
                 metrics=None, timestamp: dt.datetime | None = None, properties=None,
@@ -237,9 +255,9 @@ class VersionedTable:
         prev = self.commit_info()
         ch.check_fits(df.schema, prev.schema, allow_missing=True)
         rows = ch.align_to(self._prepare(df, prev.properties), prev.schema)
-        seg = self._write_segment(rows)
-        added = self.spark.read.parquet(seg).count()
-        return self._commit(operation, prev.schema, prev.segments + [seg],
+        segs = self._write_segment(rows, props=prev.properties)
+        added = self._count(prev.schema, segs)
+        return self._commit(operation, prev.schema, prev.segments + segs,
                             parameters={"mode": "Append", **(parameters or {})},
                             metrics={"num_output_rows": added,
                                      "num_rows": prev.metrics.get("num_rows", 0) + added},
@@ -258,8 +276,9 @@ class VersionedTable:
             schema = prev.schema
             op = "WRITE"
         rows = self._prepare(df, prev.properties)
-        seg = self._write_segment(rows)
-        return self._commit(op, schema, [seg], parameters={"mode": "Overwrite"}, timestamp=timestamp)
+        segs = self._write_segment(rows, props=prev.properties)
+        return self._commit(op, schema, segs, parameters={"mode": "Overwrite"}, timestamp=timestamp,
+                            metrics={"num_rows": self._count(schema, segs)})
 
     def _affected(self, current: DataFrame, cond: Column) -> list[str]:
         """Segments holding at least one row where ``cond`` holds (a small list)."""
@@ -272,11 +291,15 @@ class VersionedTable:
                  timestamp) -> Commit:
         keep = [s for s in prev.segments if s.rstrip("/") not in {a.rstrip("/") for a in affected}]
         new_segments = list(keep)
+        num_rows = prev.metrics.get("num_rows", 0)
         if affected:
             rows = transform(self._read_segments(prev.schema, affected))
             rows = self._prepare(rows, prev.properties)
-            new_segments.append(self._write_segment(rows))
-        return self._commit(operation, prev.schema, new_segments, parameters=parameters, timestamp=timestamp)
+            written = self._write_segment(rows, props=prev.properties)
+            new_segments += written
+            num_rows += self._count(prev.schema, written) - self._count(prev.schema, affected)
+        return self._commit(operation, prev.schema, new_segments, parameters=parameters, timestamp=timestamp,
+                            metrics={"num_rows": num_rows})
 
     def _normalised_segments(self, prev: Commit) -> list[str]:
         return prev.segments
@@ -320,34 +343,42 @@ class VersionedTable:
         prev = self.commit_info()
         schema = prev.schema
         # Source-only columns steer the clauses; they join the table only with evolve_schema.
-        current = self._read_segments(prev.schema, prev.segments)
-        bad = ch.ambiguous_matches(current, source, keys).limit(1).count()
-        if bad:
-            raise ValueError("a target row matches several source rows")
-        if not prev.segments:
-            merged = ch.merge_rows(self.spark.createDataFrame([], prev.schema), source, keys, clauses,
-                                   null_safe=null_safe)
-            new_schema = ch.widen(schema, source.schema) if evolve_schema else schema
-            seg = self._write_segment(self._prepare(ch.align_to(merged, new_schema), prev.properties))
-            return self._commit("MERGE", new_schema, [seg], parameters={"keys": ",".join(keys)},
-                                timestamp=timestamp)
-        key_rows = source.select(*keys).distinct()
-        located = current.select(*keys, _segment_of_file().alias("seg"))
-        hit = located.join(key_rows, keys, "left_semi") if not null_safe else located.join(
-            key_rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys]),
-            [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left_semi")
-        affected = self._match_segment_names(
-            prev.segments, [r.seg for r in hit.select("seg").distinct().collect()]
-        )
         new_schema = ch.widen(schema, source.schema) if evolve_schema else schema
+        key_rows = source.select(*keys).distinct()
+        candidates = self._bucket_candidates(prev, key_rows) if prev.segments else []
+        if candidates:
+            current = self._read_segments(prev.schema, candidates)
+            if ch.ambiguous_matches(current, source, keys).limit(1).count():
+                raise ValueError("a target row matches several source rows")
+            located = current.select(*keys, _segment_of_file().alias("seg"))
+            hit = located.join(key_rows, keys, "left_semi") if not null_safe else located.join(
+                key_rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys]),
+                [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left_semi")
+            affected = self._match_segment_names(
+                prev.segments, [r.seg for r in hit.select("seg").distinct().collect()])
+        else:
+            affected = []
         target_part = self._read_segments(prev.schema, affected)
         merged = ch.merge_rows(target_part, source, keys, clauses, null_safe=null_safe)
         merged = ch.align_to(merged, new_schema)
         merged = self._prepare(merged, prev.properties)
         keep = [s for s in prev.segments if s not in affected]
-        seg = self._write_segment(merged)
-        return self._commit("MERGE", new_schema, keep + [seg],
-                            parameters={"keys": ",".join(keys)}, timestamp=timestamp)
+        segs = self._write_segment(merged, props=prev.properties)
+        num_rows = (prev.metrics.get("num_rows", 0) - self._count(prev.schema, affected)
+                    + self._count(new_schema, segs))
+        return self._commit("MERGE", new_schema, keep + segs,
+                            parameters={"keys": ",".join(keys), "rewritten_segments": len(affected)},
+                            timestamp=timestamp, metrics={"num_rows": num_rows})
+
+    def _bucket_candidates(self, prev: Commit, key_rows: DataFrame) -> list[str]:
+        """Manifest entries that can hold the given keys: all, or only the keys' hash buckets."""
+        bucketing = self._bucketing(prev.properties)
+        if not bucketing:
+            return list(prev.segments)
+        cols, n = bucketing
+        ids = {r[0] for r in key_rows.select(F.pmod(F.xxhash64(*cols), F.lit(n))).distinct().collect()}
+        return [s for s in prev.segments if s.rstrip("/").rsplit("_bucket=", 1)[-1].isdigit()
+                and int(s.rstrip("/").rsplit("_bucket=", 1)[-1]) in ids]
 
     def insert_new(self, source: DataFrame, keys: list[str], null_safe: bool = False,
                    condition=None, timestamp=None) -> Commit:
@@ -355,9 +386,9 @@ class VersionedTable:
         prev = self.commit_info()
         current = self._read_segments(prev.schema, prev.segments)
         new_rows = ch.insert_new_rows(current, source, keys, null_safe=null_safe, condition=condition)
-        seg = self._write_segment(ch.align_to(new_rows, prev.schema))
-        added = self.spark.read.parquet(seg).count()
-        return self._commit("MERGE", prev.schema, prev.segments + [seg],
+        segs = self._write_segment(ch.align_to(new_rows, prev.schema), props=prev.properties)
+        added = self._count(prev.schema, segs)
+        return self._commit("MERGE", prev.schema, prev.segments + segs,
                             parameters={"keys": ",".join(keys), "insert_only": "true"},
                             metrics={"num_output_rows": added,
                                      "num_rows": prev.metrics.get("num_rows", 0) + added},
@@ -420,8 +451,8 @@ class VersionedTable:
         """An independent copy of the data."""
         c = self.commit_info(version)
         clone = VersionedTable(self.spark, target_root)
-        seg = clone._write_segment(self._read_segments(c.schema, c.segments))
-        clone._commit("CLONE", c.schema, [seg], parameters={"source": self.root, "shallow": "false",
+        segs = clone._write_segment(self._read_segments(c.schema, c.segments), props=c.properties)
+        clone._commit("CLONE", c.schema, segs, parameters={"source": self.root, "shallow": "false",
                                                             "source_version": c.version},
                       timestamp=timestamp, properties=c.properties)
         return clone
@@ -486,13 +517,13 @@ class VersionedTable:
         rows = self._read_segments(prev.schema, prev.segments)
         if cluster_by:
             rows = layout.zorder(rows, cluster_by, wanted)
-            seg = self._write_segment(rows)
+            segs = self._write_segment(rows, props={})
         else:
-            seg = self._write_segment(rows, num_files=wanted)
+            segs = self._write_segment(rows, num_files=wanted, props=prev.properties)
         params = {"target_file_bytes": target_file_bytes}
         if cluster_by:
             params["zOrderBy"] = json.dumps(cluster_by)
-        return self._commit("OPTIMIZE", prev.schema, [seg], parameters=params, timestamp=timestamp,
+        return self._commit("OPTIMIZE", prev.schema, segs, parameters=params, timestamp=timestamp,
                             metrics={"num_rows": prev.metrics.get("num_rows", 0),
                                      "num_removed_files": n_files})
 

@@ -30,3 +30,10 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     _, jdst = _fs_and_path(spark, dst)
     fs.mkdirs(jdst.getParent())
     return bool(fs.rename(jsrc, jdst))
+
+
+def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern, as fully qualified paths."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    statuses = fs.globStatus(jpath) or []
+    return sorted(str(st.getPath().toString()) for st in statuses if st.isDirectory())

@@ -168,7 +168,7 @@ def run_heartrate_pipeline(spark: SparkSession, readings_landing: str, patients_
             def upsert(batch: DataFrame, batch_id: int) -> None:
                 rows = batch.select("mrn", "name", "avg_heartrate", "date")
                 if not means.exists():
-                    means.create(rows.schema)
+                    means.create(rows.schema, properties={"bucket_columns": "mrn", "num_buckets": "8"})
                 means.merge(rows, ["mrn", "name", "date"],
                             [WhenMatchedUpdate(), WhenNotMatchedInsert()])
 

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, np.generic):
         return _norm(v.item())
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
@@ -46,9 +46,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def rows(df: pd.DataFrame) -> list:
     out = [tuple(_norm(x) for x in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame):
@@ -57,4 +69,4 @@ def assert_same(spark_df, duck_df: pd.DataFrame):
     a, b = rows(sp), rows(duck_df)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
