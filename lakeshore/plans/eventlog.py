@@ -189,3 +189,10 @@ SELECT update_id, r.dataset AS dataset, r.name AS name, sum(r.passed_records)::B
        sum(r.failed_records)::BIGINT AS failed_records
 FROM x GROUP BY ALL
 """
+
+LOG_LATEST_UPDATE_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) * FROM event_log WHERE event_type = 'create_update')
+SELECT (row_number() OVER (ORDER BY timestamp DESC, origin.update_id DESC))::INTEGER AS rank,
+       origin.update_id AS update_id, origin.pipeline_id AS pipeline_id, timestamp
+FROM e ORDER BY timestamp DESC, origin.update_id DESC LIMIT 1
+"""

@@ -212,3 +212,18 @@ SELECT CASE WHEN length(mrn::VARCHAR) > 2 THEN repeat('*', length(mrn::VARCHAR)
        || right(mrn::VARCHAR, 2) AS mrn, time, device_id, heartrate
 FROM enriched
 """
+
+DEVICE_DAILY_MEAN_SQL = _ENRICHED_CTE + """
+SELECT device_id, date_trunc('day', time) AS day, avg(heartrate) AS mean_heartrate FROM enriched GROUP BY ALL
+"""
+
+HEARTRATE_REDACTED_DAILY_SQL = _ENRICHED_CTE + """
+SELECT 'REDACTED' AS mrn, 'REDACTED' AS name, avg(heartrate) AS avg_heartrate, date_trunc('day', time) AS date
+FROM enriched GROUP BY enriched.mrn, enriched.name, date_trunc('day', time)
+"""
+
+HEARTRATE_POLICY_VIEW_SQL = _ENRICHED_CTE + """
+SELECT CASE WHEN length(mrn::VARCHAR) > 2 THEN repeat('*', length(mrn::VARCHAR) - 2) ELSE '' END
+       || right(mrn::VARCHAR, 2) AS mrn, time, device_id, heartrate
+FROM enriched WHERE device_id < 30
+"""

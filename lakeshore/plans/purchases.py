@@ -232,3 +232,19 @@ SELECT item_id, name, price,
   'The ' || name || ' is on sale for $' || round(trunc(price)::INTEGER * 0.8)::BIGINT::VARCHAR AS message
 FROM product_lookup
 """
+
+ITEMS_BY_SIZE_SUFFIX_SQL = """
+WITH d AS (SELECT DISTINCT * FROM purchases)
+SELECT order_id, list_filter(items, lambda x: x.item_id LIKE '%K') AS king_items, items
+FROM d WHERE len(list_filter(items, lambda x: x.item_id LIKE '%K')) > 0
+"""
+
+ITEM_PREFERENCE_SQL = """
+SELECT item_id, name, price,
+  CASE WHEN name = 'Cloudrest Queen Mattress' THEN 'This is my default mattress'
+       WHEN name = 'Harborline Queen Mattress' THEN 'This is my favorite mattress'
+       WHEN trunc(price)::INTEGER > 100 THEN 'I''d wait until the ' || name || ' is on sale for $'
+            || round(trunc(price)::INTEGER * 0.8)::BIGINT::VARCHAR
+       ELSE 'I don''t need a ' || name END AS preference
+FROM product_lookup
+"""

@@ -117,3 +117,19 @@ EMAIL_FIRST_LETTER_SQL = """
 SELECT user_id, email, CASE WHEN email IS NULL OR email = '' THEN NULL ELSE left(email, 1) END AS first_letter
 FROM shop_users
 """
+
+USERS_DISTINCT_SQL = "SELECT DISTINCT * FROM shop_users"
+
+USER_CLEANING_SQL = """
+WITH c AS (
+  SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
+  FROM shop_users WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT user_id, user_first_touch_timestamp, email, updated,
+       make_timestamp(user_first_touch_timestamp) AS first_touch,
+       strftime(make_timestamp(user_first_touch_timestamp), '%b %-d, %Y') AS first_touch_date,
+       strftime(make_timestamp(user_first_touch_timestamp), '%H:%M:%S') AS first_touch_time,
+       CASE WHEN email IS NULL THEN NULL
+            WHEN strpos(email, '@') > 0 THEN substr(email, strpos(email, '@') + 1) ELSE '' END AS email_domain
+FROM c
+"""

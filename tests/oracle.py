@@ -32,7 +32,7 @@ def _norm(v):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
     if hasattr(v, "isoformat"):
@@ -47,7 +47,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+    return (repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row)), repr(row))
 
 
 def rows(df: pd.DataFrame) -> list:
