@@ -333,12 +333,14 @@ class VersionedTable:
         return out
 
     def merge(self, source: DataFrame, keys: list[str], clauses: list, timestamp=None,
-              evolve_schema: bool = False, null_safe: bool = False) -> Commit:
+              evolve_schema: bool = False, null_safe: bool = False, source_unique: bool = False) -> Commit:
         """``MERGE INTO`` on ``keys`` with ordered clauses (see :mod:`lakeshore.operators.changes`).
 
         Only segments holding a matched target row are rewritten; inserts go
         to a new segment. With ``evolve_schema`` new source columns are added
-        at the end of the table schema.
+        at the end of the table schema. ``source_unique`` skips the check for
+        target rows matched by several source rows when the caller's source
+        has one row per key by construction.
         """
         prev = self.commit_info()
         schema = prev.schema
@@ -348,7 +350,7 @@ class VersionedTable:
         candidates = self._bucket_candidates(prev, key_rows) if prev.segments else []
         if candidates:
             current = self._read_segments(prev.schema, candidates)
-            if ch.ambiguous_matches(current, source, keys).limit(1).count():
+            if not source_unique and ch.ambiguous_matches(current, source, keys).limit(1).count():
                 raise ValueError("a target row matches several source rows")
             located = current.select(*keys, _segment_of_file().alias("seg"))
             hit = located.join(key_rows, keys, "left_semi") if not null_safe else located.join(

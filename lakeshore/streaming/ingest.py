@@ -77,16 +77,16 @@ def evolve_schema(spark: SparkSession, location: str, source: str, all_text: boo
     another type for a known field rescues that value instead of changing
     the column.
     """
-    from lakeshore.sources.files import file_listing
-
     def shape(found: StructType) -> StructType:
         return with_hints(all_strings(found) if all_text else found, hints)
 
     seen_path = f"{location}/_inferred_files"
-    listing = file_listing(spark, source).select("path")
+    # The file index lists the folder on the driver (as any file scan does); no job runs.
+    listed = spark.read.format("text").option("recursiveFileLookup", "true").load(source).inputFiles()
+    seen = set()
     if paths.exists(spark, seen_path):
-        listing = listing.join(spark.read.parquet(seen_path), "path", "left_anti")
-    new_files = [r.path for r in listing.collect()]  # paths only: file-listing metadata
+        seen = {r.value for r in spark.read.text(seen_path).collect()}
+    new_files = sorted(set(listed) - seen)
     lines = _schema_lines(spark, location)
     old = saved_schema(spark, location)
     if not new_files:
@@ -97,7 +97,8 @@ def evolve_schema(spark: SparkSession, location: str, source: str, all_text: boo
     merged = found if old is None else widen(old, found)
     if old is None or len(merged.fields) != len(old.fields):
         save_schema(spark, location, merged, len(lines))
-    spark.createDataFrame([(p,) for p in new_files], "path STRING").write.mode("append").parquet(seen_path)
+    spark.createDataFrame([(p,) for p in new_files], "value STRING").coalesce(1).write.mode("append").text(
+        seen_path)
     return merged
 
 
