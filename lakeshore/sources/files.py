@@ -58,3 +58,28 @@ def file_listing(spark: SparkSession, path: str, glob: str | None = None) -> Dat
 def rows_per_file(df: DataFrame) -> DataFrame:
     """Rows per source file of a file-based DataFrame (from the hidden file metadata)."""
     return df.select(F.col("_metadata.file_path").alias("file_path")).groupBy("file_path").count()
+
+
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """JSON files (one document per line) with a schema inferred from the data."""
+    return spark.read.option("recursiveFileLookup", "true").json(path)
+
+
+def read_csv_default(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with default options: no header, comma separator, every column text (``_c0`` ...)."""
+    return spark.read.csv(path)
+
+
+def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """One row per file: path, modification time, length and content bytes."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(path)
+
+
+def session_context(spark: SparkSession) -> DataFrame:
+    """Current catalog, schema and user as one row (for stamping audit records)."""
+    return spark.sql(
+        "SELECT current_catalog() AS catalog, current_database() AS schema, current_user() AS user"
+    )

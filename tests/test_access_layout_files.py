@@ -112,3 +112,22 @@ def test_jdbc_parallel_read_returns_every_row_once(spark, parts, lower, upper):
     df.write.jdbc(url, "USERS", mode="overwrite", properties=props)
     got = jdbc.read_parallel(spark, url, "USERS", "first", parts, lower, upper, properties=props)
     assert sorted(got.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_raw_readers(spark, tmp_dir):
+    # made-up lines for the test, one a broken JSON document
+    path = f"{tmp_dir}/raw"
+    import os
+    os.makedirs(f"{path}/sub", exist_ok=True)
+    with open(f"{path}/sub/a.json", "w") as f:
+        f.write('{"a": 1, "b": "x"}\n{"a": 2}\n{"a": \n')
+    assert files.read_text_lines(spark, f"{path}/sub").count() == 3
+    js = files.read_json_files(spark, path)
+    assert "_corrupt_record" in js.columns and js.where("a IS NOT NULL").count() == 2
+    bins = files.read_binary_files(spark, path).collect()
+    assert len(bins) == 1 and bins[0].length == len(bins[0].content)
+    assert files.file_listing(spark, path).count() == 1
+    with open(f"{path}/c.csv", "w") as f:
+        f.write("id|name\n1|x\n")
+    assert files.read_csv_default(spark, f"{path}/c.csv").columns == ["_c0"]
+    assert files.session_context(spark).columns == ["catalog", "schema", "user"]
