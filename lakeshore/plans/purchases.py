@@ -121,8 +121,8 @@ def top_by_revenue(purchases: DataFrame, n: int = 10) -> DataFrame:
     """
     top = (
         purchases.where(F.col("purchase_revenue_in_usd").isNotNull())
-        .select("order_id", "user_id", "purchase_revenue_in_usd", "email", "transaction_timestamp",
-                "total_item_quantity", "unique_items", "items")
+        # re-sent orders are exact copies, so distinct reported columns are distinct rows
+        .select("order_id", "user_id", "purchase_revenue_in_usd")
         .distinct()
         .orderBy(F.col("purchase_revenue_in_usd").desc(), F.col("order_id").asc())
         .limit(n)
