@@ -75,6 +75,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: Commit | None = None  # this writer's last commit (one writer per table)
 
     # ---- log ---------------------------------------------------------------------
     @property
@@ -85,6 +86,8 @@ class VersionedTable:
         return self.spark.read.schema(StructType.fromDDL(LOG_DDL)).parquet(self.log_path)
 
     def exists(self) -> bool:
+        if self._latest is not None:
+            return True
         from lakeshore.paths import exists
         return exists(self.spark, self.log_path)
 
@@ -97,6 +100,8 @@ class VersionedTable:
         ).orderBy(F.col("version").desc())
 
     def commit_info(self, version: int | None = None) -> Commit:
+        if self._latest is not None and (version is None or version == self._latest.version):
+            return self._latest
         log = self._log_df()
         if version is None:
             row = log.orderBy(F.col("version").desc()).limit(1).collect()
@@ -211,13 +216,10 @@ class VersionedTable:
             dict(parameters or {}), m, None if prev is None else prev.version, schema, segments,
             dict(properties if properties is not None else (prev.properties if prev else {})),
         )
-        self._validate_schema_props(commit)
         self._write_log(commit)
+        self._latest = commit
         return commit
 
-    def _validate_schema_props(self, commit: Commit) -> None:
-        pass
-
     # ---- constraints and generated columns -------------------------------------
     def _prepare(self, df: DataFrame, props: dict) -> DataFrame:
         """Fill generated columns and enforce them and the check constraints."""
@@ -301,9 +303,6 @@ class VersionedTable:
         return self._commit(operation, prev.schema, new_segments, parameters=parameters, timestamp=timestamp,
                             metrics={"num_rows": num_rows})
 
-    def _normalised_segments(self, prev: Commit) -> list[str]:
-        return prev.segments
-
     def update(self, assignments: dict[str, Column | str], where: Column | str | None = None,
                timestamp=None) -> Commit:
         """``UPDATE t SET ... WHERE p``; rewrites only segments with matching rows."""
