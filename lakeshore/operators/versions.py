@@ -78,12 +78,15 @@ class VersionedTable:
         self._latest: Commit | None = None  # this writer's last commit (one writer per table)
 
     # ---- log ---------------------------------------------------------------------
+    # One JSON file per version, ``_log/<version>.json``, written by the single
+    # writer and published by a rename. The latest commit is found by listing
+    # the folder; history queries read the whole log as a DataFrame.
     @property
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
     def _log_df(self) -> DataFrame:
-        return self.spark.read.schema(StructType.fromDDL(LOG_DDL)).parquet(self.log_path)
+        return self.spark.read.schema(StructType.fromDDL(LOG_DDL)).json(f"{self.log_path}/*.json")
 
     def exists(self) -> bool:
         if self._latest is not None:
@@ -99,22 +102,25 @@ class VersionedTable:
             "read_version", F.col("operation_metrics")["num_rows"].alias("num_rows"),
         ).orderBy(F.col("version").desc())
 
+    def _versions(self) -> list[int]:
+        from lakeshore.paths import list_names
+        return sorted(int(n.split(".")[0]) for n in list_names(self.spark, self.log_path, "*.json"))
+
     def commit_info(self, version: int | None = None) -> Commit:
         if self._latest is not None and (version is None or version == self._latest.version):
             return self._latest
-        log = self._log_df()
-        if version is None:
-            row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        else:
-            row = log.where(F.col("version") == version).collect()
-        if not row:
+        from lakeshore.paths import read_text
+        versions = self._versions()
+        if version is None and versions:
+            version = versions[-1]
+        if version is None or version not in versions:
             raise VersionNotFound(f"no version {version} in {self.root}")
-        r = row[0]
+        r = json.loads(read_text(self.spark, f"{self.log_path}/{version:020d}.json"))
         return Commit(
-            r.version, r.timestamp, r.operation, dict(r.operation_parameters or {}),
-            dict(r.operation_metrics or {}), r.read_version,
-            StructType.fromJson(json.loads(r.schema_json)), list(r.segments or []),
-            dict(r.properties or {}),
+            r["version"], dt.datetime.fromisoformat(r["timestamp"]), r["operation"],
+            dict(r.get("operation_parameters") or {}), dict(r.get("operation_metrics") or {}),
+            r.get("read_version"), StructType.fromJson(json.loads(r["schema_json"])),
+            list(r.get("segments") or []), dict(r.get("properties") or {}),
         )
 
     def has_parameter(self, key: str, value: str) -> bool:
@@ -122,12 +128,6 @@ class VersionedTable:
         log = self._log_df()
         return log.where(F.col("operation_parameters")[key] == F.lit(value)).limit(1).count() > 0
 
-    def tag_latest(self, key: str, value: str) -> None:
-        """Record ``key = value`` on a new, data-neutral version (marks a batch as applied)."""
-        prev = self.commit_info()
-        self._commit("TAG", prev.schema, prev.segments, parameters={key: value},
-                     metrics={"num_rows": prev.metrics.get("num_rows", 0)}, count_rows=False)
-
     def latest_version(self) -> int:
         return self.commit_info().version
 
@@ -140,15 +140,17 @@ class VersionedTable:
         return int(row)
 
     def _write_log(self, commit: Commit) -> None:
-        row = [(
-            commit.version, commit.timestamp, commit.operation,
-            {k: str(v) for k, v in commit.parameters.items()},
-            {k: int(v) for k, v in commit.metrics.items()},
-            commit.read_version, json.dumps(commit.schema.jsonValue()), commit.segments,
-            {k: str(v) for k, v in commit.properties.items()}, RUN_ID,
-        )]
-        df = self.spark.createDataFrame(row, LOG_DDL)
-        df.coalesce(1).write.mode("error").parquet(f"{self.log_path}/version={commit.version}")
+        from lakeshore.paths import write_text
+        record = {
+            "version": commit.version, "timestamp": commit.timestamp.isoformat(),
+            "operation": commit.operation,
+            "operation_parameters": {k: str(v) for k, v in commit.parameters.items()},
+            "operation_metrics": {k: int(v) for k, v in commit.metrics.items()},
+            "read_version": commit.read_version, "schema_json": json.dumps(commit.schema.jsonValue()),
+            "segments": commit.segments,
+            "properties": {k: str(v) for k, v in commit.properties.items()}, "run_id": RUN_ID,
+        }
+        write_text(self.spark, f"{self.log_path}/{commit.version:020d}.json", json.dumps(record))
 
     # ---- reading -----------------------------------------------------------------
     def _read_segments(self, schema: StructType, segments: list[str]) -> DataFrame:

@@ -37,3 +37,40 @@ def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
     fs, jpath = _fs_and_path(spark, pattern)
     statuses = fs.globStatus(jpath) or []
     return sorted(str(st.getPath().toString()) for st in statuses if st.isDirectory())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (metadata such as a commit) and publish it by a rename.
+
+    The file is written under a temporary name first, so readers never see
+    a partial file; an existing file at ``path`` is never overwritten.
+    """
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, target):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by :func:`write_text`."""
+    fs, jpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Names of the entries of ``folder`` matching ``pattern`` (sorted; empty if none)."""
+    fs, jpath = _fs_and_path(spark, f"{folder.rstrip('/')}/{pattern}")
+    statuses = fs.globStatus(jpath) or []
+    return sorted(str(st.getPath().getName()) for st in statuses)
