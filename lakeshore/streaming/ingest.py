@@ -46,24 +46,21 @@ def infer_schema(spark: SparkSession, source, fmt: str = "json", options: dict |
     return StructType([f for f in schema.fields if f.name != "_corrupt_record"])
 
 
-def _schema_lines(spark: SparkSession, location: str):
-    if not paths.exists(spark, location):
-        return []
-    return sorted(r.value for r in spark.read.text(location).collect())  # one short line per version
+def _schema_lines(spark: SparkSession, location: str) -> list[str]:
+    """Saved schema versions, oldest first (one small file each)."""
+    names = paths.list_names(spark, location, "schema-*.json")
+    return [paths.read_text(spark, f"{location}/{n}") for n in names]
 
 
 def saved_schema(spark: SparkSession, location: str) -> StructType | None:
     """The latest schema saved at ``location`` by :func:`save_schema`, if any."""
     lines = _schema_lines(spark, location)
-    return StructType.fromJson(json.loads(lines[-1].split("\t")[1])) if lines else None
+    return StructType.fromJson(json.loads(lines[-1])) if lines else None
 
 
 def save_schema(spark: SparkSession, location: str, schema: StructType, generation: int) -> None:
-    """Save a schema version (one small text file per version)."""
-    line = f"{generation:08d}\t{json.dumps(schema.jsonValue())}"
-    spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.mode("overwrite").text(
-        f"{location}/v={generation:08d}"
-    )
+    """Save a schema version as a small JSON file."""
+    paths.write_text(spark, f"{location}/schema-{generation:08d}.json", json.dumps(schema.jsonValue()))
 
 
 def evolve_schema(spark: SparkSession, location: str, source: str, all_text: bool = False,
@@ -84,11 +81,11 @@ def evolve_schema(spark: SparkSession, location: str, source: str, all_text: boo
     # The file index lists the folder on the driver (as any file scan does); no job runs.
     listed = spark.read.format("text").option("recursiveFileLookup", "true").load(source).inputFiles()
     seen = set()
-    if paths.exists(spark, seen_path):
-        seen = {r.value for r in spark.read.text(seen_path).collect()}
+    for name in paths.list_names(spark, seen_path, "files-*.txt"):
+        seen.update(paths.read_text(spark, f"{seen_path}/{name}").splitlines())
     new_files = sorted(set(listed) - seen)
     lines = _schema_lines(spark, location)
-    old = saved_schema(spark, location)
+    old = StructType.fromJson(json.loads(lines[-1])) if lines else None
     if not new_files:
         if old is None:
             raise FileNotFoundError(f"no files to infer a schema from under {source}")
@@ -97,8 +94,8 @@ def evolve_schema(spark: SparkSession, location: str, source: str, all_text: boo
     merged = found if old is None else widen(old, found)
     if old is None or len(merged.fields) != len(old.fields):
         save_schema(spark, location, merged, len(lines))
-    spark.createDataFrame([(p,) for p in new_files], "value STRING").coalesce(1).write.mode("append").text(
-        seen_path)
+    batch = len(paths.list_names(spark, seen_path, "files-*.txt"))
+    paths.write_text(spark, f"{seen_path}/files-{batch:08d}.txt", "\n".join(new_files))
     return merged
 
 

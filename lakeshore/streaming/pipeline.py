@@ -20,7 +20,6 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshore import paths
 
@@ -88,10 +87,8 @@ class Pipeline:
         return f"{self.storage}/system/events"
 
     def _generation(self) -> int:
-        marker = f"{self.storage}/_generations"
-        if not paths.exists(self.spark, marker):
-            return 0
-        return int(self.spark.read.parquet(marker).agg(F.max("generation")).collect()[0][0] or 0)
+        names = paths.list_names(self.spark, f"{self.storage}/_generations", "g-*")
+        return max(int(n[2:]) for n in names) if names else 0
 
     @property
     def generation_root(self) -> str:
@@ -103,8 +100,7 @@ class Pipeline:
         self._gen = self._generation()
         if full_refresh:
             self._gen += 1
-            self.spark.createDataFrame([(self._gen,)], "generation INT").write.mode("append").parquet(
-                f"{self.storage}/_generations")
+            paths.write_text(self.spark, f"{self.storage}/_generations/g-{self._gen:06d}", "")
         u = Update(self, str(uuid.uuid4()), full_refresh)
         u.event("user_action", {"action": "START", "user_name": self.user})
         u.event("create_update", {"cause": "API_CALL", "full_refresh": full_refresh})

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from lakeshore.functions.schemas import ENVELOPE_SCHEMA
 from lakeshore.plans import clickstream as c

@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.operators.quality import RuleViolation
 from lakeshore.plans import eventlog
 from lakeshore.plans import orders as o
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from lakeshore.functions.schemas import PURCHASE_SCHEMA
 from lakeshore.operators.cleaning import unique_checks
