@@ -169,7 +169,7 @@ def log_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_outcomes(_log(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the event log, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the event log, used by the tests.
 LOG_AUDIT_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) * FROM event_log WHERE event_type = 'user_action')
 SELECT id, timestamp, origin.update_id AS update_id,

@@ -193,7 +193,7 @@ def read_daily_patient_avg(spark: SparkSession, storage: str) -> DataFrame:
     return VersionedTable(spark, f"{_root(spark, storage)}/daily_patient_avg").read()
 
 
-# Reference SQL (DuckDB dialect) over the readings and patients, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the readings and patients, used by the tests.
 _ENRICHED_CTE = """
 WITH enriched AS (
   SELECT r.device_id::INTEGER AS device_id, r.mrn, r.heartrate,

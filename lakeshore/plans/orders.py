@@ -147,7 +147,7 @@ def order_files_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_inventory(read_table(spark, data_dir, "order_feed"))
 
 
-# Reference SQL (DuckDB dialect) over the order feed, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the order feed, used by the tests.
 ORDER_FILES_INVENTORY_SQL = """
 SELECT file_name, count(*)::BIGINT AS row_count, min(order_timestamp) AS first_order_ts,
        max(order_timestamp) AS last_order_ts

@@ -189,7 +189,7 @@ def item_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the purchase feed, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the purchase feed, used by the tests.
 PURCHASES_DUPLICATE_ORDERS_SQL = """
 SELECT order_id, count(*)::BIGINT AS occurrences FROM purchases GROUP BY order_id HAVING count(*) >= 2
 """

@@ -86,7 +86,7 @@ def email_first_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.selectExpr("user_id", "email", "first_letter(email) AS first_letter")
 
 
-# Reference SQL (DuckDB dialect) over the raw user export, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the raw user export, used by the tests.
 USERS_PROFILE_COUNTS_SQL = """
 SELECT count(*)::BIGINT AS total_rows, count(user_id)::BIGINT AS n_user_id,
        count(user_first_touch_timestamp)::BIGINT AS n_user_first_touch_timestamp,
