@@ -131,3 +131,19 @@ def test_raw_readers(spark, tmp_dir):
         f.write("id|name\n1|x\n")
     assert files.read_csv_default(spark, f"{path}/c.csv").columns == ["_c0"]
     assert files.session_context(spark).columns == ["catalog", "schema", "user"]
+
+
+def test_spread_and_checked_broadcast(spark):
+    from lakeshore.operators.joins import broadcast_if_small
+    from lakeshore.session import spread
+
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
+    small = spark.range(10)
+    joined = spark.range(1000).join(broadcast_if_small(small, max_rows=10), "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    big = broadcast_if_small(spark.range(11), max_rows=10)
+    hint_free = spark.range(1000).join(big, "id")
+    assert joined.count() == 10 and hint_free.count() == 11
