@@ -10,18 +10,20 @@ class WordTable(dict):
 
     ``rows(words)`` gives the number of every word. The words first seen since
     the last call of ``take_new`` wait there for their values to be computed.
-    The table belongs to one Python worker and is cleared between batches once
-    it holds ``capacity`` words, which bounds its memory; results never depend
-    on what it holds.
+    The table belongs to one Python worker, whose owner starts a fresh one
+    between texts once it is ``full``, by words or by bytes. That bounds its
+    memory; results never depend on what it holds.
     """
 
-    def __init__(self, capacity: int = 700_000):
+    def __init__(self, capacity: int = 700_000, byte_capacity: int = 30_000_000):
         super().__init__()
-        self.capacity = capacity
+        self.capacity, self.byte_capacity = capacity, byte_capacity
+        self.bytes = 0
         self.new: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
+        self.bytes += len(word)
         self.new.append(word)
         return number
 
@@ -34,7 +36,7 @@ class WordTable(dict):
 
     @property
     def full(self) -> bool:
-        return len(self) >= self.capacity
+        return len(self) >= self.capacity or self.bytes >= self.byte_capacity
 
 
 class Slices:
