@@ -17,7 +17,7 @@ class OrdinalModel:
 
 
 def fit(indices: np.ndarray, values: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_grades: int, buckets: int,
-        steps: int = 200, rate: float = 0.1, sparsity: float = 1e-3) -> OrdinalModel:
+        steps: int = 300, rate: float = 0.2, sparsity: float = 2e-3) -> OrdinalModel:
     """Maximum likelihood with an L1 penalty, by adaptive full-batch gradient steps.
 
     Weights are never positive: features only speak against a text. So a short

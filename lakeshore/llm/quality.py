@@ -23,7 +23,7 @@ BUCKETS = 1 << 18
 #: The most rated documents per grade that training reads.
 TRAINING_DOCUMENTS = 1500
 #: Least probability of the best grade for a text to stay.
-LEAST_TAIL = 0.7
+LEAST_TAIL = 0.6
 _PUNCTUATION = b".,;:!?\"'()[]{}*#%$&|<>-_"
 _REPEATED = BUCKETS - 1
 #: Shares of a text's words count tenfold against the mere presence of a word.
