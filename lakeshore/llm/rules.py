@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property
 from time import perf_counter
 from typing import NamedTuple
@@ -159,15 +159,12 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = order_rules(sample_texts(docs), JUNK_RULES)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                m = Measures(text)
-                failed = _rejected(m, BASE_RULES)
-                rows.append((*(getattr(m, c) for c in counts), failed, not failed and not _rejected(m, rules)))
-            out = pd.DataFrame(rows, columns=[*counts, "base_failed", "kept"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
-
-    return docs.mapInPandas(judge, f"doc_id long, {', '.join(f'{c} long' for c in counts)}, base_failed boolean, kept boolean")
+    @F.pandas_udf(f"{', '.join(f'{c} long' for c in counts)}, base_failed boolean, kept boolean")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for m in map(Measures, texts):
+            failed = _rejected(m, BASE_RULES)
+            rows.append((*(getattr(m, c) for c in counts), failed, not failed and not _rejected(m, rules)))
+        return pd.DataFrame(rows, columns=[*counts, "base_failed", "kept"])
+
+    return docs.select("doc_id", judge("text").alias("found")).select("doc_id", "found.*")
