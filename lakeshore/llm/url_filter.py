@@ -71,13 +71,13 @@ def _reversed(links: DataFrame) -> DataFrame:
     return links.join(total, "target").selectExpr("target as source", "source as target", "share / total as share")
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of two weights at once.
 
     ``seeds`` has ``host``, ``marked`` and ``whole``: how much the host holds of
     the marked weight and of all weight. Both flow along ``links`` the same way,
     so ``marked`` never exceeds ``whole``. What moves in a round is stored; rounds
-    end when that is below ``TOLERANCE`` of the whole.
+    end when that is below ``tolerance`` of the whole.
     """
     spark = seeds.sparkSession
     total = seeds.agg(F.sum("whole")).first()[0] or 1.0
@@ -88,7 +88,7 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) -> Data
             *(F.sum(F.col(c) * F.col("share") * damping).alias(c) for c in ("marked", "whole")))
         flow = cut_lineage(flow, spark, "flow")
         ranks = ranks.union(flow)
-        if (flow.agg(F.sum("whole")).first()[0] or 0.0) < TOLERANCE * total:
+        if (flow.agg(F.sum("whole")).first()[0] or 0.0) < tolerance * total:
             break
     return ranks.groupBy("host").agg(F.sum("marked").alias("marked"), F.sum("whole").alias("whole"))
 

@@ -44,10 +44,10 @@ def test_spread_matches_a_dense_solution(spark):
     marked, whole = rng.integers(0, 3, n).astype(float), np.full(n, 3.0)
     links = spark.createDataFrame([(f"h{i}", f"h{j}", float(moves[i, j])) for i in range(n) for j in range(n) if moves[i, j]], "source string, target string, share double")
     seeds = spark.createDataFrame([(f"h{i}", float(marked[i]), 3.0) for i in range(n)], "host string, marked double, whole double")
-    got = {r.host: (r.marked, r.whole) for r in urls.spread(seeds, links).collect()}
-    want = [0.15 * np.linalg.solve(np.eye(n) - 0.85 * moves.T, v) for v in (marked, whole)]
+    got = {r.host: (r.marked, r.whole) for r in urls.spread(seeds, links, damping=0.5, tolerance=1e-4).collect()}
+    want = [0.5 * np.linalg.solve(np.eye(n) - 0.5 * moves.T, v) for v in (marked, whole)]
     for i in range(n):
-        np.testing.assert_allclose(got[f"h{i}"], [w[i] for w in want], atol=0.15)
+        np.testing.assert_allclose(got[f"h{i}"], [w[i] for w in want], atol=5e-3)
 
 
 def test_hosts_that_link_to_blocked_ones_are_blocked(spark):
