@@ -20,15 +20,16 @@ def components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    edges, before = cut_lineage(edges, spark, "links"), None
+    # as many files as cores, since the link table shrinks from round to round
+    store = lambda table: cut_lineage(table.repartition(spark.sparkContext.defaultParallelism), spark, "links")
+    edges, before = store(edges), None
     while (state := _fingerprint(edges)) != before:
         both = edges.union(edges.select(F.col("v"), F.col("u")))
         smallest = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("m"))
         large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.distinct()
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges, before = cut_lineage(small.union(smallest).distinct(), spark, "links"), state
+        edges, before = store(small.union(smallest).distinct()), state
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 

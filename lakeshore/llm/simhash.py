@@ -66,8 +66,8 @@ def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def spanning_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the same fingerprints as all pairs within ``max_bits`` do, fewer than there are fingerprints."""
-    rest, roots, found = prints, [], []
+    """Links from the smallest fingerprint of each group that pairs within ``max_bits`` connect to the others in it."""
+    rest, roots, found = np.sort(prints), [], []
     while len(rest):
         root, rest = rest[0], rest[1:]
         waiting = [root]
