@@ -7,12 +7,11 @@ are those of its white-space separated words in a row.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from lakeshore.llm.words import Slices, WordTable
+from lakeshore.llm.words import Slices, WordTable, held
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -94,7 +93,6 @@ class TextEncoder:
         return np.concatenate([self.ids.gather(rows), self.end])
 
 
-@lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> TextEncoder:
     """The worker's encoder; tasks that run in one Python worker share it."""
-    return TextEncoder(vocabulary)
+    return held(TextEncoder, vocabulary)

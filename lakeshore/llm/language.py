@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.gru import ByteTagger
 from lakeshore.llm.sampling import labelled_sample
-from lakeshore.llm.words import WordTable
+from lakeshore.llm.words import WordTable, held
 from lakeshore.session import read_table
 
 #: The most documents per language, and words drawn from them, that training reads.
@@ -92,7 +91,6 @@ class Scorer:
                              "score": np.where(known, p.max(1), 0.0).clip(0, 1)})
 
 
-@lru_cache(maxsize=1)
 def _scorer(model: bytes) -> Scorer:
     return Scorer(pickle.loads(model))
 
@@ -107,7 +105,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = _scorer(packed)
+        scorer = held(_scorer, packed)
         for texts in batches:
             yield pd.concat([scorer.predict(list(texts[i:i + 500])) for i in range(0, len(texts), 500)] or [scorer.predict([])])
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lakeshore.llm.words import Slices, WordTable
+from lakeshore.llm.words import Slices, WordTable, held
 from lakeshore.session import read_table
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -128,9 +127,8 @@ def plain(normalized: str) -> str:
     return normalized.removeprefix(SPACE).replace(SPACE, " ")
 
 
-@lru_cache(maxsize=1)
 def codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
+    return held(PieceCodec, model)
 
 
 def encode(text: Column, model: bytes) -> Column:

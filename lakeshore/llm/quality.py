@@ -5,7 +5,6 @@ from __future__ import annotations
 import pickle
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm import ordinal
 from lakeshore.llm.sampling import labelled_sample
-from lakeshore.llm.words import WordTable
+from lakeshore.llm.words import WordTable, held
 from lakeshore.session import read_table
 
 BUCKETS = 1 << 18
@@ -121,7 +120,6 @@ class Grader:
         return float(tails.sum()), float(tails[-1])
 
 
-@lru_cache(maxsize=1)
 def _grader(model: bytes) -> Grader:
     return Grader(pickle.loads(model))
 
@@ -132,7 +130,7 @@ def grade(text: Column, model: GradeModel) -> Column:
 
     @F.pandas_udf("expected double, best double")
     def grades(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        grader = _grader(packed)
+        grader = held(_grader, packed)
         for texts in batches:
             yield pd.DataFrame([grader.grade(t) for t in texts], columns=["expected", "best"], dtype="float64")
 

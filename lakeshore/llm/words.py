@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 
@@ -15,7 +17,7 @@ class WordTable(dict):
     memory; results never depend on what it holds.
     """
 
-    def __init__(self, capacity: int = 700_000, byte_capacity: int = 30_000_000):
+    def __init__(self, capacity: int = 400_000, byte_capacity: int = 20_000_000):
         super().__init__()
         self.capacity, self.byte_capacity = capacity, byte_capacity
         self.bytes = 0
@@ -39,6 +41,16 @@ class WordTable(dict):
         return len(self) >= self.capacity or self.bytes >= self.byte_capacity
 
 
+@lru_cache(maxsize=1)
+def held(make, model):
+    """``make(model)``, kept for the next tasks of this Python worker.
+
+    A worker keeps one such object at a time, whatever jobs it serves, so the
+    word tables of earlier jobs do not add up in its memory.
+    """
+    return make(model)
+
+
 class Slices:
     """A growing list of integer runs, kept in one flat array."""
 
