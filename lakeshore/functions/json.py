@@ -11,13 +11,62 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DataType, DoubleType, FloatType, IntegerType, LongType, MapType,
-    StringType, StructType, BooleanType, DecimalType,
+    StringType, StructField, StructType, BooleanType, DecimalType, VariantType,
 )
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is valid JSON whose top level is an object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole ``text`` is one JSON object; false for anything after it, and for null."""
+    # inside another object, text after the value breaks the JSON around it
+    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (wrapped == F.array(F.lit("v"), F.lit("end"))), F.lit(False))
+
+
+def _text_fields(dtype: DataType) -> set[str]:
+    if isinstance(dtype, ArrayType):
+        return _text_fields(dtype.elementType)
+    if not isinstance(dtype, StructType):
+        return set()
+    return {f.name for f in dtype.fields if isinstance(f.dataType, StringType)}.union(*(_text_fields(f.dataType) for f in dtype.fields))
+
+
+def _any_for_text(dtype: DataType) -> DataType:
+    """The type with VARIANT in place of every STRING."""
+    if isinstance(dtype, StringType):
+        return VariantType()
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_any_for_text(dtype.elementType))
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _any_for_text(f.dataType)) for f in dtype.fields])
+    return dtype
+
+
+def _only_text(value: Column, dtype: DataType) -> Column:
+    """Back from :func:`_any_for_text`: values that are not JSON strings become NULL."""
+    if isinstance(dtype, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if isinstance(dtype, ArrayType):
+        return F.transform(value, lambda x: _only_text(x, dtype.elementType))
+    if isinstance(dtype, StructType):
+        return F.when(value.isNotNull(), F.struct(*[_only_text(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
+    return value
+
+
+def parse_object(text: Column, schema: StructType) -> Column:
+    """``struct<v, end>``: the parsed object ``v``, and ``end`` = 1 if nothing follows it.
+
+    A field of the wrong JSON type is NULL on its own. Spark's parser would
+    take numbers and objects for text, so the few documents that may hold such
+    a value in a text field are parsed with a check of every text.
+    """
+    whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    wrap = lambda dtype: StructType([StructField("v", dtype), StructField("end", IntegerType())])
+    plain = F.from_json(whole, wrap(schema))
+    names = "|".join(sorted(_text_fields(schema)))
+    if not names:
+        return plain
+    checked = _only_text(F.from_json(whole, wrap(_any_for_text(schema))), wrap(schema))
+    return F.when(text.rlike(rf'"(?:{names})"\s*:\s*[^"\sn]'), checked).otherwise(plain)
 
 
 def json_path(text: Column, path: str) -> Column:

@@ -20,21 +20,7 @@ ITEM_TYPE = _struct(
     ("item_revenue_in_usd", DoubleType()), ("price_in_usd", DoubleType()), ("quantity", LongType()),
 )
 
-# One line item of a cart or an order.
-ITEM_DDL = (
-    "STRUCT<coupon: STRING, item_id: STRING, item_name: STRING, "
-    "item_revenue_in_usd: DOUBLE, price_in_usd: DOUBLE, quantity: BIGINT>"
-)
-
 # A site event as sent by the web shop (timestamps in microseconds).
-EVENT_DDL = (
-    "device STRING, "
-    "ecommerce STRUCT<purchase_revenue_in_usd: DOUBLE, total_item_quantity: BIGINT, unique_items: BIGINT>, "
-    "event_name STRING, event_previous_timestamp BIGINT, event_timestamp BIGINT, "
-    "geo STRUCT<city: STRING, state: STRING>, "
-    f"items ARRAY<{ITEM_DDL}>, "
-    "traffic_source STRING, user_first_touch_timestamp BIGINT, user_id STRING"
-)
 EVENT_SCHEMA = _struct(
     ("device", StringType()),
     ("ecommerce", _struct(("purchase_revenue_in_usd", DoubleType()), ("total_item_quantity", LongType()),
@@ -61,11 +47,6 @@ ENVELOPE_SCHEMA = _struct(
 )
 
 # One order of the shop's order system (transaction time in microseconds).
-PURCHASE_DDL = (
-    "order_id BIGINT, user_id STRING, email STRING, transaction_timestamp BIGINT, "
-    "total_item_quantity BIGINT, purchase_revenue_in_usd DOUBLE, unique_items BIGINT, "
-    f"items ARRAY<{ITEM_DDL}>"
-)
 PURCHASE_SCHEMA = _struct(
     ("order_id", LongType()), ("user_id", StringType()), ("email", StringType()),
     ("transaction_timestamp", LongType()), ("total_item_quantity", LongType()),
@@ -79,9 +60,6 @@ PURCHASE_CSV_DDL = (
     "items STRING"
 )
 
-# Raw user export (first touch in microseconds).
-USER_DDL = "user_id STRING, user_first_touch_timestamp BIGINT, email STRING, updated TIMESTAMP"
-
 # The retail partner's customer file.
 RETAIL_CUSTOMER_DDL = (
     "customer_id BIGINT, customer_name STRING, state STRING, city STRING, lon DOUBLE, "
@@ -94,3 +72,11 @@ EVENT_NAMES = [
     "remove_item", "coupon", "checkout", "shipping", "payment", "finalize",
     "login", "logout", "register", "faq", "warranty", "delivery_info", "press",
 ]
+
+# The products of the catalogue, in the order reports list them.
+PRODUCT_IDS = [
+    "MT_CLOUD_T", "MT_CLOUD_F", "MT_CLOUD_Q", "MT_CLOUD_K", "MT_HARB_T", "MT_HARB_F", "MT_HARB_Q", "MT_HARB_K",
+    "MT_EMBR_Q", "MT_EMBR_K", "PL_FTHR_S", "PL_FTHR_K", "PL_GEL_S", "PL_GEL_K", "PL_BUCK_S", "TP_WOOL_Q",
+    "TP_WOOL_K", "FR_OAK_Q", "FR_OAK_K", "SH_LINN_Q", "SH_LINN_K", "SH_PERC_Q", "PR_GUARD_Q", "PR_GUARD_K",
+    "FN_BENCH_X",
+]

@@ -42,13 +42,6 @@ def duplicate_keys(df: DataFrame, keys: list[str], min_count: int = 2,
     )
 
 
-def max_rows_per_key(df: DataFrame, key: Column | str) -> DataFrame:
-    """One row holding the largest number of rows sharing one non-NULL value of ``key``."""
-    k = F.col(key) if isinstance(key, str) else key
-    per_key = df.where(k.isNotNull()).groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.max("_n").alias("max_rows"))
-
-
 def unique_checks(df: DataFrame, checks: dict[str, str]) -> DataFrame:
     """One row of booleans: for each named check, does no non-NULL value of its column repeat?
 

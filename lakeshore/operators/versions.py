@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshore.operators import changes as ch
+from lakeshore.session import work_dir
 
 LOG_DDL = (
     "version BIGINT, timestamp TIMESTAMP, operation STRING, "
@@ -65,8 +66,12 @@ class Commit:
 
 
 def _segment_of_file() -> Column:
-    """The segment folder a row was read from."""
-    return F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
+    """Name of the segment folder a row was read from (file paths come back URL-encoded, names do not change)."""
+    return F.regexp_extract(F.col("_metadata.file_path"), r"/(seg-[0-9a-f]+)/[^/]*$", 1)
+
+
+def _name(segment: str) -> str:
+    return segment.rstrip("/").rsplit("/", 1)[-1]
 
 
 class VersionedTable:
@@ -75,7 +80,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._latest: Commit | None = None  # this writer's last commit (one writer per table)
+        self._latest: Commit | None = None  # this handle's last commit, to save reading it again
 
     # ---- log ---------------------------------------------------------------------
     # One JSON file per version, ``_log/<version>.json``, written by the single
@@ -89,10 +94,7 @@ class VersionedTable:
         return self.spark.read.schema(StructType.fromDDL(LOG_DDL)).json(f"{self.log_path}/*.json")
 
     def exists(self) -> bool:
-        if self._latest is not None:
-            return True
-        from lakeshore.paths import exists
-        return exists(self.spark, self.log_path)
+        return bool(self._versions())
 
     def history(self) -> DataFrame:
         """``DESCRIBE HISTORY``: one row per version, newest first."""
@@ -107,14 +109,14 @@ class VersionedTable:
         return sorted(int(n.split(".")[0]) for n in list_names(self.spark, self.log_path, "*.json"))
 
     def commit_info(self, version: int | None = None) -> Commit:
-        if self._latest is not None and (version is None or version == self._latest.version):
-            return self._latest
         from lakeshore.paths import read_text
         versions = self._versions()
         if version is None and versions:
             version = versions[-1]
         if version is None or version not in versions:
             raise VersionNotFound(f"no version {version} in {self.root}")
+        if self._latest is not None and version == self._latest.version:
+            return self._latest
         r = json.loads(read_text(self.spark, f"{self.log_path}/{version:020d}.json"))
         return Commit(
             r["version"], dt.datetime.fromisoformat(r["timestamp"]), r["operation"],
@@ -123,11 +125,6 @@ class VersionedTable:
             list(r.get("segments") or []), dict(r.get("properties") or {}),
         )
 
-    def has_parameter(self, key: str, value: str) -> bool:
-        """Did any version record ``key = value`` among its parameters (e.g. a batch id)?"""
-        log = self._log_df()
-        return log.where(F.col("operation_parameters")[key] == F.lit(value)).limit(1).count() > 0
-
     def latest_version(self) -> int:
         return self.commit_info().version
 
@@ -173,32 +170,10 @@ class VersionedTable:
     def _new_segment(self) -> str:
         return f"{self.root}/data/seg-{uuid.uuid4().hex}"
 
-    def _bucketing(self, props: dict) -> tuple[list[str], int] | None:
-        cols = props.get("bucket_columns")
-        return (cols.split(","), int(props["num_buckets"])) if cols else None
-
-    def _write_segment(self, df: DataFrame, num_files: int | None = None,
-                       max_records_per_file: int | None = None, props: dict | None = None) -> list[str]:
-        """Write rows as a new segment; returns its manifest entries.
-
-        A table bucketed on its key (``bucket_columns``, ``num_buckets``) writes
-        one folder per hash bucket, each its own manifest entry, so a later
-        merge rewrites only the buckets its keys fall into.
-        """
+    def _write_segment(self, df: DataFrame, num_files: int | None = None) -> list[str]:
+        """Write rows as a new segment; returns its manifest entries."""
         path = self._new_segment()
-        bucketing = self._bucketing(props if props is not None else self.commit_info().properties)
-        if bucketing:
-            cols, n = bucketing
-            df = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n))).repartition(n, "_bucket")
-            df.write.mode("error").partitionBy("_bucket").parquet(path)
-            from lakeshore.paths import list_dirs
-            return list_dirs(self.spark, f"{path}/_bucket=*")
-        if num_files is not None:
-            df = df.repartition(num_files)
-        writer = df.write.mode("error")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(path)
+        (df if num_files is None else df.repartition(num_files)).write.mode("error").parquet(path)
         return [path]
 
     def _count(self, schema: StructType, segments: list[str]) -> int:
@@ -223,14 +198,20 @@ class VersionedTable:
         return commit
 
     # ---- constraints and generated columns -------------------------------------
-    def _prepare(self, df: DataFrame, props: dict) -> DataFrame:
-        """Fill generated columns and enforce them and the check constraints."""
+    def _prepare(self, df: DataFrame, props: dict, supplied: list[str] | None = None) -> DataFrame:
+        """Fill generated columns and enforce them and the check constraints.
+
+        A generated column that the writer ``supplied`` (default: all columns
+        of ``df``) must hold its derived value; any other is derived anew.
+        """
         generated = json.loads(props.get("generated", "{}"))
         checks = json.loads(props.get("constraints", "{}"))
         for col, expr in generated.items():
             derived = F.expr(expr)
             if col in df.columns:
-                bad = df.where(~F.col(col).eqNullSafe(derived.cast(df.schema[col].dataType))).limit(1).count()
+                derived = derived.cast(df.schema[col].dataType)
+            if col in (df.columns if supplied is None else supplied):
+                bad = df.where(~F.col(col).eqNullSafe(derived)).limit(1).count()
                 if bad:
                     raise ConstraintViolation(f"supplied {col} differs from its generated value {expr}")
             else:
@@ -254,14 +235,18 @@ class VersionedTable:
                             metrics={"num_rows": 0})
 
     def append(self, df: DataFrame, timestamp=None, operation: str = "WRITE",
-               parameters: dict | None = None) -> Commit:
-        """Append rows after checking they fit the table's schema (an extra column is refused)."""
+               parameters: dict | None = None, evolve_schema: bool = False) -> Commit:
+        """Append rows after checking they fit the table's schema.
+
+        An extra column is refused, or added to the table with ``evolve_schema``.
+        """
         prev = self.commit_info()
-        ch.check_fits(df.schema, prev.schema, allow_missing=True)
-        rows = ch.align_to(self._prepare(df, prev.properties), prev.schema)
-        segs = self._write_segment(rows, props=prev.properties)
-        added = self._count(prev.schema, segs)
-        return self._commit(operation, prev.schema, prev.segments + segs,
+        schema = ch.widen(prev.schema, df.schema) if evolve_schema else prev.schema
+        ch.check_fits(df.schema, schema, allow_missing=True)
+        rows = ch.align_to(self._prepare(df, prev.properties), schema)
+        segs = self._write_segment(rows)
+        added = self._count(schema, segs)
+        return self._commit(operation, schema, prev.segments + segs,
                             parameters={"mode": "Append", **(parameters or {})},
                             metrics={"num_output_rows": added,
                                      "num_rows": prev.metrics.get("num_rows", 0) + added},
@@ -280,26 +265,26 @@ class VersionedTable:
             schema = prev.schema
             op = "WRITE"
         rows = self._prepare(df, prev.properties)
-        segs = self._write_segment(rows, props=prev.properties)
+        segs = self._write_segment(rows)
         return self._commit(op, schema, segs, parameters={"mode": "Overwrite"}, timestamp=timestamp,
                             metrics={"num_rows": self._count(schema, segs)})
 
-    def _affected(self, current: DataFrame, cond: Column) -> list[str]:
+    def _affected(self, prev: Commit, cond: Column) -> list[str]:
         """Segments holding at least one row where ``cond`` holds (a small list)."""
-        if not current.inputFiles():
+        if not prev.segments:
             return []
-        hits = current.where(cond).select(_segment_of_file().alias("seg")).distinct().collect()
-        return [r.seg for r in hits]
+        rows = self._read_segments(prev.schema, prev.segments).where(cond)
+        hits = {r.seg for r in rows.select(_segment_of_file().alias("seg")).distinct().collect()}
+        return [s for s in prev.segments if _name(s) in hits]
 
     def _rewrite(self, prev: Commit, affected: list[str], transform, operation: str, parameters: dict,
-                 timestamp) -> Commit:
-        keep = [s for s in prev.segments if s.rstrip("/") not in {a.rstrip("/") for a in affected}]
-        new_segments = list(keep)
+                 timestamp, supplied: list[str]) -> Commit:
+        new_segments = [s for s in prev.segments if s not in affected]
         num_rows = prev.metrics.get("num_rows", 0)
         if affected:
             rows = transform(self._read_segments(prev.schema, affected))
-            rows = self._prepare(rows, prev.properties)
-            written = self._write_segment(rows, props=prev.properties)
+            rows = self._prepare(rows, prev.properties, supplied)
+            written = self._write_segment(rows)
             new_segments += written
             num_rows += self._count(prev.schema, written) - self._count(prev.schema, affected)
         return self._commit(operation, prev.schema, new_segments, parameters=parameters, timestamp=timestamp,
@@ -309,29 +294,14 @@ class VersionedTable:
                timestamp=None) -> Commit:
         """``UPDATE t SET ... WHERE p``; rewrites only segments with matching rows."""
         prev = self.commit_info()
-        current = self._read_segments(prev.schema, prev.segments)
-        affected = self._affected(current, ch.holds(where))
-        affected = self._match_segment_names(prev.segments, affected)
-        return self._rewrite(prev, affected, lambda d: ch.update_rows(d, assignments, where),
-                             "UPDATE", {"predicate": str(where)}, timestamp)
+        return self._rewrite(prev, self._affected(prev, ch.holds(where)), lambda d: ch.update_rows(d, assignments, where),
+                             "UPDATE", {"predicate": str(where)}, timestamp, list(assignments))
 
     def delete(self, where: Column | str | None = None, timestamp=None) -> Commit:
         """``DELETE FROM t WHERE p``; rewrites only segments with matching rows."""
         prev = self.commit_info()
-        current = self._read_segments(prev.schema, prev.segments)
-        affected = self._match_segment_names(prev.segments, self._affected(current, ch.holds(where)))
-        return self._rewrite(prev, affected, lambda d: ch.delete_rows(d, where),
-                             "DELETE", {"predicate": str(where)}, timestamp)
-
-    @staticmethod
-    def _match_segment_names(segments: list[str], found: list[str]) -> list[str]:
-        """Map file-path prefixes (which carry a scheme) back to manifest entries."""
-        out = []
-        for s in segments:
-            tail = s.rstrip("/").split("://")[-1].lstrip("/")
-            if any(f.rstrip("/").endswith(tail) for f in found):
-                out.append(s)
-        return out
+        return self._rewrite(prev, self._affected(prev, ch.holds(where)), lambda d: ch.delete_rows(d, where),
+                             "DELETE", {"predicate": str(where)}, timestamp, [])
 
     def merge(self, source: DataFrame, keys: list[str], clauses: list, timestamp=None,
               evolve_schema: bool = False, null_safe: bool = False, source_unique: bool = False) -> Commit:
@@ -341,55 +311,58 @@ class VersionedTable:
         to a new segment. With ``evolve_schema`` new source columns are added
         at the end of the table schema. ``source_unique`` skips the check for
         target rows matched by several source rows when the caller's source
-        has one row per key by construction.
+        has one row per key by construction. The source is stored for the
+        time of the merge, since several steps read it.
         """
+        from lakeshore.paths import remove_tree
+
+        path = work_dir(self.spark, "merge-source")
+        source.write.parquet(path)
+        try:
+            return self._merge(self.spark.read.schema(source.schema).parquet(path), keys, clauses, timestamp,
+                               evolve_schema, null_safe, source_unique)
+        finally:
+            remove_tree(self.spark, path)
+
+    def _merge(self, source: DataFrame, keys: list[str], clauses: list, timestamp, evolve_schema: bool,
+               null_safe: bool, source_unique: bool) -> Commit:
         prev = self.commit_info()
         schema = prev.schema
         # Source-only columns steer the clauses; they join the table only with evolve_schema.
         new_schema = ch.widen(schema, source.schema) if evolve_schema else schema
         key_rows = source.select(*keys).distinct()
-        candidates = self._bucket_candidates(prev, key_rows) if prev.segments else []
-        if candidates:
-            current = self._read_segments(prev.schema, candidates)
+        if prev.segments:
+            current = self._read_segments(prev.schema, prev.segments)
             if not source_unique and ch.ambiguous_matches(current, source, keys).limit(1).count():
                 raise ValueError("a target row matches several source rows")
             located = current.select(*keys, _segment_of_file().alias("seg"))
             hit = located.join(key_rows, keys, "left_semi") if not null_safe else located.join(
                 key_rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys]),
                 [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left_semi")
-            affected = self._match_segment_names(
-                prev.segments, [r.seg for r in hit.select("seg").distinct().collect()])
+            names = {r.seg for r in hit.select("seg").distinct().collect()}
+            affected = [s for s in prev.segments if _name(s) in names]
         else:
             affected = []
         target_part = self._read_segments(prev.schema, affected)
         merged = ch.merge_rows(target_part, source, keys, clauses, null_safe=null_safe)
         merged = ch.align_to(merged, new_schema)
-        merged = self._prepare(merged, prev.properties)
+        supplied = [*source.columns, *(c for clause in clauses for c in getattr(clause, "set", None) or {})]
+        merged = self._prepare(merged, prev.properties, supplied)
         keep = [s for s in prev.segments if s not in affected]
-        segs = self._write_segment(merged, props=prev.properties)
+        segs = self._write_segment(merged)
         num_rows = (prev.metrics.get("num_rows", 0) - self._count(prev.schema, affected)
                     + self._count(new_schema, segs))
         return self._commit("MERGE", new_schema, keep + segs,
                             parameters={"keys": ",".join(keys), "rewritten_segments": len(affected)},
                             timestamp=timestamp, metrics={"num_rows": num_rows})
 
-    def _bucket_candidates(self, prev: Commit, key_rows: DataFrame) -> list[str]:
-        """Manifest entries that can hold the given keys: all, or only the keys' hash buckets."""
-        bucketing = self._bucketing(prev.properties)
-        if not bucketing:
-            return list(prev.segments)
-        cols, n = bucketing
-        ids = {r[0] for r in key_rows.select(F.pmod(F.xxhash64(*cols), F.lit(n))).distinct().collect()}
-        return [s for s in prev.segments if s.rstrip("/").rsplit("_bucket=", 1)[-1].isdigit()
-                and int(s.rstrip("/").rsplit("_bucket=", 1)[-1]) in ids]
-
     def insert_new(self, source: DataFrame, keys: list[str], null_safe: bool = False,
                    condition=None, timestamp=None) -> Commit:
         """Insert-only merge: appends source rows whose key is new; the target is not rewritten."""
         prev = self.commit_info()
         current = self._read_segments(prev.schema, prev.segments)
         new_rows = ch.insert_new_rows(current, source, keys, null_safe=null_safe, condition=condition)
-        segs = self._write_segment(ch.align_to(new_rows, prev.schema), props=prev.properties)
+        segs = self._write_segment(ch.align_to(self._prepare(new_rows, prev.properties), prev.schema))
         added = self._count(prev.schema, segs)
         return self._commit("MERGE", prev.schema, prev.segments + segs,
                             parameters={"keys": ",".join(keys), "insert_only": "true"},
@@ -441,9 +414,13 @@ class VersionedTable:
 
     # ---- diffs ---------------------------------------------------------------------
     def diff(self, from_version: int, to_version: int) -> DataFrame:
-        """Rows added and removed between two versions, compared as multisets of whole rows."""
-        old = self.read(from_version)
-        new = self.read(to_version)
+        """Rows added and removed between two versions, compared as multisets of whole rows.
+
+        Segments that both versions share cancel out and are not read.
+        """
+        before, after = self.commit_info(from_version), self.commit_info(to_version)
+        old = self._read_segments(before.schema, [s for s in before.segments if s not in after.segments])
+        new = self._read_segments(after.schema, [s for s in after.segments if s not in before.segments])
         cols = old.columns
         removed = old.exceptAll(new.select(*cols)).select(F.lit("removed").alias("change"), *cols)
         added = new.select(*cols).exceptAll(old).select(F.lit("added").alias("change"), *cols)
@@ -454,7 +431,7 @@ class VersionedTable:
         """An independent copy of the data."""
         c = self.commit_info(version)
         clone = VersionedTable(self.spark, target_root)
-        segs = clone._write_segment(self._read_segments(c.schema, c.segments), props=c.properties)
+        segs = clone._write_segment(self._read_segments(c.schema, c.segments))
         clone._commit("CLONE", c.schema, segs, parameters={"source": self.root, "shallow": "false",
                                                             "source_version": c.version},
                       timestamp=timestamp, properties=c.properties)
@@ -464,11 +441,15 @@ class VersionedTable:
         """A copy that references the source's segments; later changes on either side stay apart.
 
         Segments are immutable, so sharing them is safe; the clone writes its
-        own segments under its own folder. Expiring the source must keep
-        segments a clone still references.
+        own segments under its own folder. A note in every table whose segments
+        it shares keeps :meth:`expire` from taking them.
         """
+        from lakeshore.paths import write_text
+
         c = self.commit_info(version)
         clone = VersionedTable(self.spark, target_root)
+        for owner in sorted({s.rsplit("/data/", 1)[0] for s in c.segments}):
+            write_text(self.spark, f"{owner}/_clones/{uuid.uuid4().hex}.txt", clone.root)
         clone._commit("CLONE", c.schema, list(c.segments),
                       parameters={"source": self.root, "shallow": "true", "source_version": c.version},
                       timestamp=timestamp, properties=c.properties,
@@ -506,23 +487,28 @@ class VersionedTable:
                  cluster_by: list[str] | None = None, force: bool = False) -> Commit:
         """``OPTIMIZE`` (optionally ``ZORDER BY``): the same rows in fewer, target-sized files.
 
-        A table already in one file per target size and not asked to cluster
-        is left as it is (no new version), so compaction is idempotent.
+        Only segments that hold a file under half the target size are
+        rewritten, unless clustering or ``force`` asks for all. If that would
+        not lower the number of files, the table is left as it is (no new
+        version), so compaction is idempotent.
         """
         from lakeshore.operators import layout
 
         prev = self.commit_info()
-        files = self.files().agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).collect()[0]
-        n_files, n_bytes = int(files.n or 0), int(files.b or 0)
-        wanted = max(1, math.ceil(n_bytes / target_file_bytes))
-        if cluster_by is None and n_files <= wanted and not force:
+        stored = (self.files().groupBy(F.regexp_extract("path", r"/(seg-[0-9a-f]+)/[^/]*$", 1).alias("seg"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b"), F.min("length").alias("least"))).collect()
+        whole = force or cluster_by is not None
+        chosen = {r.seg: r for r in stored if whole or 2 * r.least < target_file_bytes}
+        n_files = sum(r.n for r in chosen.values())
+        wanted = max(1, math.ceil(sum(r.b for r in chosen.values()) / target_file_bytes))
+        if not whole and n_files <= wanted:
             return prev
-        rows = self._read_segments(prev.schema, prev.segments)
+        old = [s for s in prev.segments if whole or _name(s) in chosen]
+        rows = self._read_segments(prev.schema, old)
         if cluster_by:
-            rows = layout.zorder(rows, cluster_by, wanted)
-            segs = self._write_segment(rows, props={})
+            segs = self._write_segment(layout.zorder(rows, cluster_by, wanted))
         else:
-            segs = self._write_segment(rows, num_files=wanted, props=prev.properties)
+            segs = [s for s in prev.segments if s not in old] + self._write_segment(rows, num_files=wanted)
         params = {"target_file_bytes": target_file_bytes}
         if cluster_by:
             params["zOrderBy"] = json.dumps(cluster_by)
@@ -536,7 +522,8 @@ class VersionedTable:
         """``VACUUM``: segments of this table that no retained version needs.
 
         Retained versions are the latest one, those committed within
-        ``retain_hours`` of ``now``, and ``keep_versions``. Returns one row per
+        ``retain_hours`` of ``now``, and ``keep_versions``; segments that a
+        shallow clone refers to in any version stay, too. Returns one row per
         removable segment with its size. Without ``dry_run`` the segments
         written by this process are removed; others are only listed.
         """
@@ -550,32 +537,20 @@ class VersionedTable:
             (F.col("timestamp") >= F.lit(cutoff)) | (F.col("version") == latest)
             | F.col("version").isin(list(keep_versions) or [-1])
         )
-        needed = retained.select(F.explode("segments").alias("segment")).distinct()
+        needed = retained.select(F.explode("segments").alias("segment"))
+        for name in paths.list_names(self.spark, f"{self.root}/_clones", "*.txt"):
+            clone = VersionedTable(self.spark, paths.read_text(self.spark, f"{self.root}/_clones/{name}"))
+            if clone.exists():
+                needed = needed.union(clone._log_df().select(F.explode("segments")))
         written = log.select("run_id", F.explode("segments").alias("segment")).dropDuplicates(["segment"])
         own = written.where(F.col("segment").startswith(self.root + "/data/"))
         stale = own.join(needed, "segment", "left_anti")
         stale_rows = stale.collect()
-        sizes = None
+        sizes = {}
         if stale_rows:
-            sizes = (
-                self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                .load([r.segment for r in stale_rows])
-                .select(_segment_of_file().alias("dir"), "length")
-                .groupBy("dir").agg(F.sum("length").alias("size_in_bytes"), F.count(F.lit(1)).alias("num_files"))
-            )
-        result = self.spark.createDataFrame(
-            [(r.segment, r.run_id) for r in stale_rows], "segment STRING, run_id STRING"
-        )
-        if sizes is not None:
-            tail = F.regexp_extract(F.col("segment"), r"(seg-[0-9a-f]+)$", 1)
-            result = result.join(
-                sizes.withColumn("seg_name", F.regexp_extract("dir", r"(seg-[0-9a-f]+)$", 1)),
-                tail == F.col("seg_name"), "left",
-            ).select("segment", F.col("num_files").cast("bigint"), F.col("size_in_bytes").cast("bigint"), "run_id")
-        else:
-            result = result.select("segment", F.lit(None).cast("bigint").alias("num_files"),
-                                   F.lit(None).cast("bigint").alias("size_in_bytes"), "run_id")
-        listing = result.collect()  # one row per stale segment: metadata only
+            files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                     .load([r.segment for r in stale_rows]).select(_segment_of_file().alias("seg"), "length"))
+            sizes = {r.seg: r for r in files.groupBy("seg").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).collect()}
         removed = set()
         if not dry_run:
             for r in stale_rows:
@@ -583,6 +558,7 @@ class VersionedTable:
                     paths.remove_tree(self.spark, r.segment)
                     removed.add(r.segment)
         return self.spark.createDataFrame(
-            [(r.segment, r.num_files, r.size_in_bytes, r.segment in removed) for r in listing],
+            [(r.segment, *((found.n, found.b) if (found := sizes.get(_name(r.segment))) else (None, None)), r.segment in removed)
+             for r in stale_rows],
             "segment STRING, num_files BIGINT, size_in_bytes BIGINT, removed BOOLEAN",
         )

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeshore.operators import cdc
 from lakeshore.operators.access import mask_for, redact, restrict_rows
-from lakeshore.operators.changes import WhenMatchedUpdate, WhenNotMatchedInsert
 from lakeshore.operators.quality import DROP, Rule, keep_passing, rule_counts
 from lakeshore.operators.versions import VersionedTable
 from lakeshore.session import read_table, use_utc
@@ -31,6 +31,7 @@ PATIENT_DDL = "mrn BIGINT, name STRING"
 READING_RULES = [Rule("positive_heartrate", "heartrate > 0", DROP)]
 ENRICHED = ["device_id", "mrn", "heartrate", "time", "name"]
 RESTRICTED_DEVICE_LIMIT = 30
+MEAN_KEYS = ["mrn", "name", "date"]
 
 
 def typed_readings(readings: DataFrame) -> DataFrame:
@@ -166,11 +167,9 @@ def run_heartrate_pipeline(spark: SparkSession, readings_landing: str, patients_
             ).agg(F.avg("heartrate").alias("avg_heartrate"))
 
             def upsert(batch: DataFrame, batch_id: int) -> None:
-                rows = batch.select("mrn", "name", "avg_heartrate", "date")
-                if not means.exists():
-                    means.create(rows.schema, properties={"bucket_columns": "mrn", "num_buckets": "8"})
-                means.merge(rows, ["mrn", "name", "date"],
-                            [WhenMatchedUpdate(), WhenNotMatchedInsert()])
+                # Spark numbers the batches upwards, so the greatest number has a day's latest mean.
+                cdc.apply_changes(means, batch.withColumn("_batch", F.lit(batch_id)), MEAN_KEYS, "_batch",
+                                  F.lit(False), except_columns=["_batch"])
 
             query = (running.writeStream.outputMode("update").foreachBatch(upsert)
                      .option("checkpointLocation", u.checkpoint("daily_patient_avg"))
@@ -190,7 +189,8 @@ def read_recordings_enriched(spark: SparkSession, storage: str) -> DataFrame:
 
 
 def read_daily_patient_avg(spark: SparkSession, storage: str) -> DataFrame:
-    return VersionedTable(spark, f"{_root(spark, storage)}/daily_patient_avg").read()
+    means = VersionedTable(spark, f"{_root(spark, storage)}/daily_patient_avg")
+    return cdc.current_rows(means, MEAN_KEYS).select("mrn", "name", "avg_heartrate", "date")
 
 
 # Expected-result SQL (DuckDB dialect) over the readings and patients, used by the tests.

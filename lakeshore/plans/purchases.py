@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.schemas import PRODUCT_IDS
 from lakeshore.operators.cleaning import duplicate_keys
-from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.session import read_table, use_utc, work_dir
 
 
@@ -15,23 +15,21 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases")
 
 
-def enrich_items(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per purchased item that exists in the product dimension, with its name and price.
+def _lines(purchases: DataFrame, columns: list[str], fields: list[str]) -> DataFrame:
+    """One row per item of every distinct purchase, with the item ``fields`` asked for.
 
-    Only the item fields needed are projected before the explode, so the
-    scan reads just those nested columns.
+    Re-sent orders are exact copies, so they are dropped after narrowing to
+    the columns needed: only those are read and shuffled.
     """
-    lines = purchases.distinct().select(
-        "order_id", "user_id",
-        F.explode(F.col("items")).alias("item"),
-    ).select(
-        "order_id", "user_id",
-        F.col("item.item_id").alias("item_id"),
-        F.col("item.quantity").alias("quantity"),
-        F.col("item.item_revenue_in_usd").alias("item_revenue_in_usd"),
-    )
-    dim = broadcast_if_small(products.select("item_id", "name", "price"))
-    return lines.join(dim, "item_id", "inner").select(
+    narrow = purchases.select("order_id", *columns, F.arrays_zip(*[F.col(f"items.{f}") for f in fields]).alias("items"))
+    lines = narrow.distinct().select("order_id", *columns, F.explode("items").alias("item"))
+    return lines.select("order_id", *columns, *[F.col("item")[f].alias(f) for f in fields])
+
+
+def enrich_items(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per purchased item that exists in the product dimension, with its name and price."""
+    lines = _lines(purchases, ["user_id"], ["item_id", "quantity", "item_revenue_in_usd"])
+    return lines.join(products.select("item_id", "name", "price"), "item_id").select(
         "order_id", "user_id", "item_id", "quantity", "item_revenue_in_usd", "name", "price"
     )
 
@@ -46,11 +44,12 @@ def product_flags(purchases: DataFrame) -> DataFrame:
 
     ``exists`` is three-valued: NULL when nothing matches and a name is NULL.
     """
-    return purchases.distinct().select(
+    names = F.col("items.item_name")
+    return purchases.select(
         "order_id",
-        F.exists("items", lambda x: x["item_name"].endswith("Mattress")).alias("mattress"),
-        F.exists("items", lambda x: x["item_name"].endswith("Pillow")).alias("pillow"),
-    )
+        F.exists(names, lambda x: x.endswith("Mattress")).alias("mattress"),
+        F.exists(names, lambda x: x.endswith("Pillow")).alias("pillow"),
+    ).distinct()
 
 
 def sales_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +61,12 @@ def sales_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def king_size_items(purchases: DataFrame) -> DataFrame:
     """Purchases holding a king-size item (id ending in K), with just those items kept."""
-    kept = purchases.distinct().select(
+    kept = purchases.select(
         "order_id",
         F.filter("items", lambda x: x["item_id"].endswith("K")).alias("king_items"),
         "items",
     )
-    return kept.where(F.size("king_items") > 0)
+    return kept.where(F.size("king_items") > 0).distinct()
 
 
 def items_by_size_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +76,10 @@ def items_by_size_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cents(purchases: DataFrame) -> DataFrame:
     """Item revenues in whole cents (times 100 in double precision, truncated)."""
-    return purchases.distinct().select(
+    return purchases.select(
         "order_id",
-        F.transform("items", lambda x: (x["item_revenue_in_usd"] * 100).cast("int")).alias("item_revenues"),
-    )
+        F.transform("items.item_revenue_in_usd", lambda x: (x * 100).cast("int")).alias("item_revenues"),
+    ).distinct()
 
 
 def item_revenue_cents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,28 +87,20 @@ def item_revenue_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_cents(_purchases(spark, data_dir))
 
 
-def product_ids_in_order(products: DataFrame, max_products: int = 10000) -> list[str]:
-    """Product ids in the dimension's stored order (checked against ``max_products``)."""
-    ordered = products.select(
-        "item_id", F.monotonically_increasing_id().alias("_pos")
-    ).orderBy("_pos").limit(max_products + 1)
-    ids = [r[0] for r in ordered.collect()]
-    if len(ids) > max_products:
-        raise ValueError(f"more than {max_products} products; pivot on a list instead")
-    return ids
+def product_columns(products: DataFrame) -> list[str]:
+    """All ids of the product dimension: the catalogue's own order first, then products new to it by id."""
+    found = {r.item_id for r in products.select("item_id").distinct().collect()}
+    return [p for p in PRODUCT_IDS if p in found] + sorted(found - set(PRODUCT_IDS))
 
 
 def quantities_by_product(purchases: DataFrame, product_ids: list[str]) -> DataFrame:
     """One row per purchase with items, one column per product summing its quantity."""
-    lines = purchases.distinct().select(
-        "order_id", F.explode("items").alias("item")
-    ).select("order_id", F.col("item.item_id").alias("item_id"), F.col("item.quantity").alias("quantity"))
-    return lines.groupBy("order_id").pivot("item_id", product_ids).agg(F.sum("quantity"))
+    return _lines(purchases, [], ["item_id", "quantity"]).groupBy("order_id").pivot("item_id", product_ids).agg(F.sum("quantity"))
 
 
 def order_item_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchased quantities pivoted to one column per product."""
-    ids = product_ids_in_order(read_table(spark, data_dir, "product_lookup"))
+    ids = product_columns(read_table(spark, data_dir, "product_lookup"))
     return quantities_by_product(_purchases(spark, data_dir), ids)
 
 
@@ -143,30 +134,23 @@ def purchases_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_keys(_purchases(spark, data_dir), ["order_id"])
 
 
-# Named SQL functions of the product catalogue. A discount of 20% is applied to
-# the whole-dollar price and rounded half up to whole dollars.
-SALE_FUNCTION_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION sale_announcement(item_name STRING, item_price INT)
-RETURNS STRING
-RETURN concat("The ", item_name, " is on sale for $", round(item_price * 0.8, 0))
-"""
-
-PREFERENCE_FUNCTION_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION item_preference(name STRING, price INT)
-RETURNS STRING
-RETURN CASE
-  WHEN name = "Cloudrest Queen Mattress" THEN "This is my default mattress"
-  WHEN name = "Harborline Queen Mattress" THEN "This is my favorite mattress"
-  WHEN price > 100 THEN concat("I'd wait until the ", name, " is on sale for $", round(price * 0.8, 0))
-  ELSE concat("I don't need a ", name)
-END
-"""
+# Named SQL functions of the product catalogue, for use from either language.
+CATALOGUE_FUNCTIONS = {
+    "sale_price(list_price INT) RETURNS BIGINT": "CAST(round(list_price * 0.8) AS BIGINT)",
+    "sale_announcement(product STRING, list_price INT) RETURNS STRING":
+        "'The ' || product || ' is on sale for $' || sale_price(list_price)",
+    "item_preference(product STRING, list_price INT) RETURNS STRING": """
+        CASE product WHEN 'Cloudrest Queen Mattress' THEN 'This is my default mattress'
+                     WHEN 'Harborline Queen Mattress' THEN 'This is my favorite mattress'
+        ELSE if(list_price > 100, 'I\\'d wait until the ' || product || ' is on sale for $' || sale_price(list_price),
+                'I don\\'t need a ' || product) END""",
+}
 
 
 def register_catalogue_functions(spark: SparkSession) -> None:
     """Define the catalogue's named SQL functions for this session (inlined by the optimizer)."""
-    spark.sql(SALE_FUNCTION_SQL)
-    spark.sql(PREFERENCE_FUNCTION_SQL)
+    for signature, body in CATALOGUE_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
 def sale_announcement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,16 +53,3 @@ def cut_lineage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = work_dir(spark, f"cut-{name}")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer input partitions than cores.
-
-    Large inputs already split into many partitions and pass through
-    unchanged (no shuffle); a table stored as one big row group would
-    otherwise parse its JSON on a single core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeshore.functions.json import is_json_object
-from pyspark.sql.types import StringType, StructField, StructType
-
+from lakeshore.functions.json import is_json_object, parse_object
 from lakeshore.functions.schemas import ENVELOPE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 
 MESSAGE_ID = ["topic", "partition", "offset"]
-_CORRUPT = "_unparsed"
 
 
 def read_landed_envelopes(spark: SparkSession, path: str) -> DataFrame:
@@ -50,26 +48,19 @@ def parse_events(decoded: DataFrame, keep: list[str] | None = None,
     back NULL one by one; undeclared fields are ignored. ``fields`` limits the
     parse to the fields a report needs.
 
-    The value is parsed once. The parser flags records it could not fully
-    read; only those few are checked again for being a JSON object at all.
+    The value is parsed once: ``inline`` keeps the parser from being copied
+    into the filter behind it.
     """
     keep = keep if keep is not None else ["key", "partition", "offset"]
-    wanted = [f for f in EVENT_SCHEMA.fields if fields is None or f.name in fields]
-    schema = StructType(wanted + [StructField(_CORRUPT, StringType(), True)])
-    parsed = decoded.select(
-        *keep, "value",
-        F.from_json("value", schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("e"),
-    )
-    ok = F.col("e").isNotNull() & F.when(F.col(f"e.{_CORRUPT}").isNull(), F.lit(True)).otherwise(
-        is_json_object(F.col("value")))
-    names = [f.name for f in wanted]
-    ordered = [c for c in EVENT_COLUMNS if c in names]
-    return parsed.where(ok).select(*keep, *[F.col(f"e.{c}").alias(c) for c in ordered])
+    schema = StructType([f for f in EVENT_SCHEMA.fields if fields is None or f.name in fields])
+    parsed = decoded.select(*keep, F.inline(F.array(parse_object(F.col("value"), schema))).alias("_event", "_end"))
+    ordered = [c for c in EVENT_COLUMNS if c in schema.names]
+    return parsed.where("_event is not null and _end = 1").select(*keep, *[F.col("_event")[c].alias(c) for c in ordered])
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
     """Messages set aside by :func:`parse_events` because the value is not a JSON object."""
-    return decoded.where(~is_json_object(F.col("value")) | F.col("value").isNull())
+    return decoded.where(~is_json_object(F.col("value")))
 
 
 def site_events(envelopes: DataFrame, fields: list[str] | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ def export_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Tr
         else F.col(f.name)
         for f in df.schema.fields
     ])
-    flat.write.mode(mode).option("header", header).option("sep", sep).csv(path)
+    flat.write.mode(mode).option("header", header).option("sep", sep).option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def delimited_table(spark: SparkSession, name: str, ddl: str, path: str, sep: str = "|",
@@ -76,10 +77,3 @@ def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
-
-
-def session_context(spark: SparkSession) -> DataFrame:
-    """Current catalog, schema and user as one row (for stamping audit records)."""
-    return spark.sql(
-        "SELECT current_catalog() AS catalog, current_database() AS schema, current_user() AS user"
-    )

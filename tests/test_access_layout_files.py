@@ -25,30 +25,31 @@ def test_restrict_rows_and_redact(spark):
     assert {r.m for r in df.select(access.redact(F.col("mrn"), True).alias("m")).collect()} == {"REDACTED"}
 
 
-def test_latest_grants_and_effective_access(spark):
+def test_grants_groups_and_view_owners(spark):
     t = dt.datetime(2024, 1, 1)
+    ann, bob, eve, staff, everyone = 1, 2, 3, 10, 11
+    catalog, schema, table, view, broken, circle = 100, 101, 102, 103, 104, 105
     events = spark.createDataFrame([
-        ("ann", "table", "main.s.t", "SELECT", "GRANT", t, 1),
-        ("ann", "table", "main.s.t", "SELECT", "REVOKE", t + dt.timedelta(hours=1), 2),
-        ("ann", "table", "main.s.t", "SELECT", "GRANT", t + dt.timedelta(hours=2), 3),
-        ("analysts", "schema", "main.s", "USAGE", "GRANT", t, 4),
-        ("analysts", "catalog", "main", "USAGE", "GRANT", t, 5),
-        ("bob", "table", "main.s.t", "SELECT", "GRANT", t, 6),
-        ("bob", "table", "main.s.t", "SELECT", "REVOKE", t + dt.timedelta(hours=1), 7),
-    ], "principal STRING, object_type STRING, object_name STRING, privilege STRING, action STRING, "
-       "event_time TIMESTAMP, seq BIGINT")
-    grants = access.latest_grants(events)
-    assert sorted((r.principal, r.object_name) for r in grants.collect()) == [
-        ("analysts", "main"), ("analysts", "main.s"), ("ann", "main.s.t")]
-    objects = spark.createDataFrame([("main.s.t", "table", "main.s", "main", "owner1"),
-                                     ("main.s.v", "view", "main.s", "main", "bob")],
-                                    "object_name STRING, object_type STRING, schema_name STRING, "
-                                    "catalog_name STRING, owner STRING")
-    members = spark.createDataFrame([("ann", "analysts"), ("bob", "analysts")], "principal STRING, group_name STRING")
-    views = spark.createDataFrame([("main.s.v", "main.s.t")], "view_name STRING, source_name STRING")
-    got = sorted((r.principal, r.object_name, r.path)
-                 for r in access.effective_read_access(objects, grants, members, views).collect())
-    assert got == [("ann", "main.s.t", "grant"), ("bob", "main.s.v", "owner"), ("owner1", "main.s.t", "owner")]
+        (1, t, "GRANT", "SELECT", table, ann), (2, t, "REVOKE", "SELECT", table, ann), (3, t, "GRANT", "SELECT", table, ann),
+        (4, t, "GRANT", "USAGE", schema, everyone), (5, t, "GRANT", "USAGE", catalog, staff),
+        (6, t, "GRANT", "SELECT", table, bob), (7, t, "REVOKE", "SELECT", table, bob),
+        (8, t, "GRANT", "SELECT", view, staff), (9, t, "GRANT", "SELECT", broken, ann), (10, t, "GRANT", "SELECT", table, eve),
+    ], "event_id BIGINT, event_time TIMESTAMP, action STRING, privilege STRING, object_id BIGINT, principal_id BIGINT")
+    # staff is inside everyone and the other way round; eve belongs to neither
+    members = access.group_members(spark.createDataFrame(
+        [(ann, staff), (bob, staff), (staff, everyone), (everyone, staff), (ann, staff)], "member_id BIGINT, group_id BIGINT"))
+    assert sorted(map(tuple, members.collect())) == [
+        (staff, ann, 1), (staff, bob, 1), (staff, everyone, 1), (everyone, ann, 2), (everyone, bob, 2), (everyone, staff, 1)]
+    assert access.is_member(members, bob, everyone) and not access.is_member(members, eve, everyone)
+    objects = spark.createDataFrame([
+        (catalog, "catalog", "c", None, 99), (schema, "schema", "c.s", catalog, 99), (table, "table", "c.s.t", schema, 99),
+        (view, "view", "c.s.v", schema, ann), (broken, "view", "c.s.b", schema, bob), (circle, "view", "c.s.o", schema, ann),
+    ], "object_id BIGINT, object_type STRING, object_name STRING, parent_id BIGINT, owner_id BIGINT")
+    sources = spark.createDataFrame([(view, table), (broken, table), (circle, circle)], "view_id BIGINT, source_id BIGINT")
+    found = access.effective_read_access(objects, access.latest_grants(events), members, sources).collect()
+    assert sorted((r.principal_id, r.object_name, r.path) for r in found) == [
+        (ann, "c.s.t", "grant"), (ann, "c.s.v", "owner"), (bob, "c.s.v", "grant"), (staff, "c.s.v", "grant"),
+        (everyone, "c.s.v", "grant"), (99, "c.s.t", "owner")]
 
 
 def test_zorder_keeps_rows_and_splits_a_hot_key(spark, tmp_dir):
@@ -130,20 +131,3 @@ def test_raw_readers(spark, tmp_dir):
     with open(f"{path}/c.csv", "w") as f:
         f.write("id|name\n1|x\n")
     assert files.read_csv_default(spark, f"{path}/c.csv").columns == ["_c0"]
-    assert files.session_context(spark).columns == ["catalog", "schema", "user"]
-
-
-def test_spread_and_checked_broadcast(spark):
-    from lakeshore.operators.joins import broadcast_if_small
-    from lakeshore.session import spread
-
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
-    small = spark.range(10)
-    joined = spark.range(1000).join(broadcast_if_small(small, max_rows=10), "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    big = broadcast_if_small(spark.range(11), max_rows=10)
-    hint_free = spark.range(1000).join(big, "id")
-    assert joined.count() == 10 and hint_free.count() == 11

@@ -102,3 +102,31 @@ def test_clickpaths_inner_join(spark):
         "price_in_usd: DOUBLE, quantity: BIGINT>>")
     out = c.purchases_with_event_counts(purchases, site_events(envelopes(spark))).collect()
     assert len(out) == 1 and out[0].order_id == 1 and out[0].cart == 2
+
+
+def messages(spark, *values):
+    rows = [(b"k", i, 0, 0, "t", v.encode()) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "key BINARY, offset BIGINT, partition INT, timestamp BIGINT, topic STRING, value BINARY")
+
+
+def test_values_of_the_wrong_json_type_are_null(spark):
+    found = c.decode_clickstream(messages(
+        spark, '{"user_id": 7, "device": "phone", "geo": {"city": {"a": 1}, "state": "CA"}, "items": [{"item_id": "A", "coupon": 3}]}',
+        '{"user_id": "u", "event_timestamp": "late", "device": "tv"}')).orderBy("offset").collect()
+    assert found[0].user_id is None and found[0].device == "phone"
+    assert (found[0].geo.city, found[0].geo.state) == (None, "CA")
+    assert (found[0]["items"][0].item_id, found[0]["items"][0].coupon) == ("A", None)
+    assert (found[1].user_id, found[1].event_timestamp, found[1].device) == ("u", None, "tv")
+
+
+def test_every_message_is_an_event_or_set_aside(spark):
+    broken = ['{"user_id": "u"} trailing', '{"user_id": "u"}}', '{"user_id": ', "7", "null", "[]", ""]
+    sent = messages(spark, '{"user_id": "u"}', " {} ", *broken)
+    assert sorted(r.offset for r in c.decode_clickstream(sent).collect()) == [0, 1]
+    assert sorted(r.offset for r in c.quarantined(c.decode(sent)).collect()) == list(range(2, 9))
+
+
+def test_nested_schema_comes_from_an_order_with_items(spark):
+    schema = c.infer_event_schema(messages(
+        spark, '{"event_name": "home", "items": []}', '{"event_name": "finalize", "items": [{"item_id": "A", "quantity": 2}]}'))
+    assert schema["items"].dataType.simpleString() == "array<struct<item_id:string,quantity:bigint>>"

@@ -68,6 +68,6 @@ def test_cdc_independent_of_batches_and_order(spark, tmp_path_factory, changes,
         if batch:
             df = spark.createDataFrame(batch, CHANGE_DDL)
             cdc.apply_changes(state, df, ["customer_id"], sequence_of(), F.col("operation") == "DELETE",
-                              except_columns=["operation"])
-    got = {r.customer_id: (r.timestamp, r.name) for r in cdc.current_rows(state.read()).collect()}
+                              except_columns=["operation"], compact_after=2)
+    got = {r.customer_id: (r.timestamp, r.name) for r in cdc.current_rows(state, ["customer_id"]).collect()}
     assert got == _brute_force(rows)

@@ -92,3 +92,8 @@ def test_first_letter_both_kinds(spark):
     assert a == b == ["É", None, None, "a"]
     register_first_letter(spark, "first_letter_test")
     assert spark.sql("SELECT first_letter_test('xyz')").collect()[0][0] == "x"
+
+
+def test_every_product_gets_a_column_in_catalogue_order(spark):
+    products = spark.createDataFrame([("ZZ_NEW",), ("PL_GEL_K",), ("AA_NEW",), ("MT_CLOUD_T",)], "item_id STRING")
+    assert p.product_columns(products) == ["MT_CLOUD_T", "PL_GEL_K", "AA_NEW", "ZZ_NEW"]

@@ -1,4 +1,4 @@
-"""Versioned tables: the two classic change histories, replayed version by version."""
+"""Versioned tables: changes, history, clones, compaction and expiry."""
 
 import datetime as dt
 
@@ -10,75 +10,63 @@ from lakeshore.operators.changes import (
 )
 from lakeshore.operators.versions import ConstraintViolation, VersionNotFound, VersionedTable
 
-BEANS = "name STRING, color STRING, grams FLOAT, delicious BOOLEAN"
+STOCK = "item STRING, colour STRING, weight_kg DOUBLE, on_sale BOOLEAN"
 
 
-def _sum(df, col):
-    return df.agg(F.sum(col)).collect()[0][0]
-
-
-def test_beans_history(spark, tmp_dir):
-    t = VersionedTable(spark, f"{tmp_dir}/beans")
-    t.create(spark.createDataFrame([], BEANS).schema)
+def test_stock_table_through_its_versions(spark, tmp_dir):
+    t = VersionedTable(spark, f"{tmp_dir}/the stock")  # a path with a space works like any other
+    t.create(spark.createDataFrame([], STOCK).schema)
     t.append(spark.createDataFrame(
-        [("black", "black", 500.0, True), ("lentils", "brown", 1000.0, True), ("jelly", "rainbow", 42.5, False)], BEANS))
-    t.append(spark.createDataFrame(
-        [("pinto", "brown", 1.5, True), ("green", "green", 178.3, True), ("beanbag chair", "white", 40000.0, False)], BEANS))
-    t.update({"delicious": "true"}, "name = 'jelly'")
-    t.update({"grams": "1500"}, "name = 'pinto'")
-    t.delete("delicious = false")
-    new_beans = spark.createDataFrame(
-        [("black", "black", 60.5, True), ("lentils", "green", 500.0, True),
-         ("kidney", "red", 387.2, True), ("castor", "brown", 25.0, False)], BEANS)
-    t.merge(new_beans, ["name", "color"], [
-        WhenMatchedUpdate(set={"grams": "t.grams + s.grams"}),
-        WhenNotMatchedInsert(condition="s.delicious = true"),
-    ])
-    expected = {0: (0, None), 1: (3, 1542.5), 2: (6, 41722.3), 3: (6, 41722.3),
-                4: (6, 43220.8), 5: (5, 3220.8), 6: (7, 4168.5)}
-    for v, (rows, grams) in expected.items():
-        df = t.read(v)
-        assert df.count() == rows
-        total = _sum(df, "grams")
-        assert (total is None and grams is None) or abs(total - grams) < 0.05
-    black = t.read().where("name = 'black'").select("grams").collect()[0][0]
-    assert abs(black - 560.5) < 1e-3
-    t.restore(5)
-    assert t.read().count() == 5
-    t.optimize(cluster_by=["name"])
-    hist = t.history().collect()
-    assert [r.operation for r in hist[:2]] == ["OPTIMIZE", "RESTORE"]
-    assert t.read().count() == 5
-    assert abs(_sum(t.read(), "grams") - 3220.8) < 0.05
-    assert t.detail().collect()[0].num_files == 1
-
-
-def test_students_history(spark, tmp_dir):
-    schema = "id INT, name STRING, value DOUBLE"
-    t = VersionedTable(spark, f"{tmp_dir}/students")
-    t.create(spark.createDataFrame([], schema).schema)
-    for rows in ([(1, "Yve", 1.0)], [(2, "Omar", 2.5)], [(3, "Elia", 3.3)],
-                 [(4, "Ted", 4.7), (5, "Tiffany", 5.5), (6, "Vini", 6.3)]):
-        t.append(spark.createDataFrame(rows, schema))
-    t.update({"value": "value + 1"}, "name LIKE 'T%'")
-    t.delete("value > 6")
-    updates = spark.createDataFrame(
-        [(2, "Omar", 15.2, "update"), (3, "", None, "delete"), (7, "Blue", 7.7, "insert"),
-         (11, "Diya", 8.8, "update")], "id INT, name STRING, value DOUBLE, type STRING")
-    t.merge(updates, ["id"], [
-        WhenMatchedUpdate(condition="s.type = 'update'"),
-        WhenMatchedDelete(condition="s.type = 'delete'"),
-        WhenNotMatchedInsert(),
-    ])
-    counts = [t.read(v).count() for v in range(8)]
-    assert counts == [0, 1, 2, 3, 6, 6, 4, 5]
-    final = sorted((r.id, r.value) for r in t.read().collect())
-    assert final == [(1, 1.0), (2, 15.2), (4, 5.7), (7, 7.7), (11, 8.8)]
-    assert t.read().columns == ["id", "name", "value"]
+        [("duvet", "white", 2.0, False), ("pillow", "grey", 0.75, True), ("throw", "blue", 1.25, True)], STOCK))
+    delivery = spark.createDataFrame(
+        [("throw", "blue", 0.25, True), ("sheet", "white", 1.0, True), ("rug", "red", 5.0, False)], STOCK)
+    t.merge(delivery, ["item"], [WhenMatchedUpdate(set={"weight_kg": "t.weight_kg + s.weight_kg"}),
+                                 WhenNotMatchedInsert(condition="s.on_sale")])
+    t.delete("weight_kg < 1")
+    t.update({"weight_kg": "weight_kg + 1"}, "colour = 'white'")
+    t.restore(2)
+    t.optimize(cluster_by=["item"])
+    totals = [tuple(t.read(v).agg(F.count("*"), F.sum("weight_kg")).first()) for v in range(7)]
+    assert totals == [(0, None), (3, 4.0), (4, 5.25), (3, 4.5), (3, 6.5), (4, 5.25), (4, 5.25)]
+    assert [r.operation for r in t.history().collect()][:2] == ["OPTIMIZE", "RESTORE"]
+    assert t.detail().first().num_files == 1
+    changed = {(r.change, r.item, r.weight_kg) for r in t.diff(2, 4).collect()}
+    assert changed == {("removed", "pillow", 0.75), ("removed", "duvet", 2.0), ("added", "duvet", 3.0),
+                       ("removed", "sheet", 1.0), ("added", "sheet", 2.0)}
     with pytest.raises(VersionNotFound):
         t.read(99)
 
 
+def test_merge_steered_by_the_source(spark, tmp_dir):
+    t = VersionedTable(spark, f"{tmp_dir}/points")
+    t.create(spark.createDataFrame([], "customer BIGINT, points BIGINT").schema)
+    t.append(spark.createDataFrame([(10, 5), (20, 7), (30, 9)], "customer BIGINT, points BIGINT"))
+    t.merge(spark.createDataFrame([(10, 50, "set"), (20, None, "close"), (40, 4, "set"), (50, 1, "open")],
+                                  "customer BIGINT, points BIGINT, change STRING"), ["customer"],
+            [WhenMatchedDelete(condition="s.change = 'close'"), WhenMatchedUpdate(condition="s.change = 'set'"), WhenNotMatchedInsert()])
+    assert sorted(map(tuple, t.read().collect())) == [(10, 50), (30, 9), (40, 4), (50, 1)]
+
+
+def test_two_handles_to_one_table(spark, tmp_dir):
+    one, two = (VersionedTable(spark, f"{tmp_dir}/shared") for _ in range(2))
+    one.create(spark.createDataFrame([], "a INT").schema)
+    two.append(spark.createDataFrame([(1,)], "a INT"))
+    one.append(spark.createDataFrame([(2,)], "a INT"))
+    assert sorted(r.a for r in two.read().collect()) == [1, 2]
+
+
+def test_compaction_leaves_large_files(spark, tmp_dir):
+    t = VersionedTable(spark, f"{tmp_dir}/files")
+    t.create(spark.createDataFrame([], "a BIGINT").schema)
+    t.append(spark.range(50_000).select(F.col("id").alias("a")).coalesce(1))
+    large = t.commit_info().segments[0]
+    for i in range(3):
+        t.append(spark.createDataFrame([(i,)], "a BIGINT"))
+    done = t.optimize(target_file_bytes=100_000)
+    assert large in done.segments and len(done.segments) == 2 and t.read().count() == 50_003
+    assert t.optimize(target_file_bytes=100_000).version == done.version
+
+
 def test_schema_enforcement_and_time_travel(spark, tmp_dir):
     t = VersionedTable(spark, f"{tmp_dir}/t")
     base = dt.datetime(2024, 7, 1)
@@ -106,9 +94,12 @@ def test_generated_column_and_constraint(spark, tmp_dir):
     report = t.add_constraint("valid_date", "date > '2020-01-01'").collect()[0]
     assert report.violations == 0 and report.added
     old = spark.createDataFrame([(3, 0)], "id BIGINT, ts BIGINT")
-    with pytest.raises(ConstraintViolation):
-        t.append(old)
-    assert t.read().count() == 1
+    for write in (t.append, lambda rows: t.insert_new(rows, ["id"])):
+        with pytest.raises(ConstraintViolation):
+            write(old)
+    t.insert_new(spark.createDataFrame([(4, 1_700_100_000_000_000)], "id BIGINT, ts BIGINT"), ["id"])
+    t.update({"ts": "ts + 86400000000"}, "id = 1")
+    assert {r.id: str(r.date) for r in t.read().collect()} == {1: "2023-11-15", 4: "2023-11-16"}
 
 
 def test_clones_stay_apart(spark, tmp_dir):
@@ -135,3 +126,13 @@ def test_expire_lists_unneeded_segments(spark, tmp_dir):
     done = t.expire(retain_hours=0, dry_run=False).collect()
     assert done[0].removed
     assert sorted(r.a for r in t.read().collect()) == [2]
+
+
+def test_expiry_keeps_what_a_clone_reads(spark, tmp_dir):
+    t = VersionedTable(spark, f"{tmp_dir}/cloned")
+    t.create(spark.createDataFrame([], "a INT").schema)
+    t.append(spark.createDataFrame([(1,), (2,)], "a INT"))
+    clone = t.shallow_clone(f"{tmp_dir}/clone")
+    t.delete("a = 1")
+    assert t.expire(retain_hours=0, dry_run=False).count() == 0
+    assert sorted(r.a for r in clone.read().collect()) == [1, 2]
