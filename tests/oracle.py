@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = [
     "envelopes", "shop_users", "purchases", "product_lookup", "order_feed", "customer_changes",
-    "order_status", "retail_orders", "retail_customers", "recordings", "patients", "event_log",
+    "order_status", "retail_orders", "retail_customers", "recordings", "patients", "memberships", "grant_events", "event_log",
 ]
 
 
