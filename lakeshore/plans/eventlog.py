@@ -169,6 +169,21 @@ def log_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_outcomes(_log(spark, data_dir))
 
 
+def failure_trend(log: DataFrame) -> DataFrame:
+    """Failing share per update, dataset and rule, beside that of the update before which reported the rule."""
+    started = update_outcomes(log).select("update_id", "started_at")
+    shares = quality_metrics(log).join(started, "update_id", "left").withColumn(
+        "failed_share", F.expr("failed_records / nullif(passed_records + failed_records, 0)"))
+    in_time = Window.partitionBy("dataset", "name").orderBy(F.col("started_at").asc_nulls_first(), F.col("update_id").asc_nulls_first())
+    return shares.select("update_id", "dataset", "name", "started_at", "failed_share",
+                         F.lag("failed_share").over(in_time).alias("previous_failed_share"))
+
+
+def rule_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of failing rows per dataset and quality rule from update to update, to spot a degrading feed."""
+    return failure_trend(_log(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect) over the event log, used by the tests.
 LOG_AUDIT_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) * FROM event_log WHERE event_type = 'user_action')
@@ -190,6 +205,18 @@ SELECT update_id, r.dataset AS dataset, r.name AS name, sum(r.passed_records)::B
 FROM x GROUP BY ALL
 """
 
+RULE_FAILURE_TREND_SQL = f"""
+WITH m AS ({LOG_QUALITY_METRICS_SQL}),
+     u AS (SELECT origin.update_id AS update_id, min(timestamp) AS started_at
+           FROM event_log WHERE event_type = 'create_update' GROUP BY ALL),
+     s AS (SELECT m.*, started_at, failed_records / nullif(passed_records + failed_records, 0) AS failed_share
+           FROM m LEFT JOIN u ON m.update_id = u.update_id)
+SELECT update_id, dataset, name, started_at, failed_share,
+       lag(failed_share) OVER (PARTITION BY dataset, name ORDER BY started_at NULLS FIRST, update_id NULLS FIRST)
+         AS previous_failed_share
+FROM s
+"""
+
 LOG_LATEST_UPDATE_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) * FROM event_log WHERE event_type = 'create_update')
 SELECT (row_number() OVER (ORDER BY timestamp DESC, origin.update_id DESC))::INTEGER AS rank,

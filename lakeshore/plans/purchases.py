@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.schemas import PRODUCT_IDS
 from lakeshore.operators.cleaning import duplicate_keys
-from lakeshore.session import read_table, use_utc, work_dir
+from lakeshore.session import cut_lineage, read_table, use_utc, work_dir
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +134,29 @@ def purchases_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_keys(_purchases(spark, data_dir), ["order_id"])
 
 
+def bought_together(purchases: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with how much more often than chance they do.
+
+    Only each order's distinct product ids are kept and stored; a pair's size
+    and the tables joined to it depend on the catalogue, not on the orders.
+    """
+    products = F.array_sort(F.array_distinct(F.array_compact("items.item_id")))
+    baskets = cut_lineage(purchases.select("order_id", products.alias("products")).distinct(), purchases.sparkSession, "baskets")
+    orders = baskets.count()
+    single = baskets.select(F.explode("products").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("held"))
+    pairs = (baskets.select("products", F.posexplode("products").alias("at", "item_a"))
+             .select("item_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    sided = pairs.join(single.toDF("item_a", "held_a"), "item_a").join(single.toDF("item_b", "held_b"), "item_b")
+    lift = F.col("orders_together") * F.lit(orders) / (F.col("held_a") * F.col("held_b"))
+    return sided.select("item_a", "item_b", "orders_together", lift.alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought in the same order, with their lift, for recommendations."""
+    return bought_together(_purchases(spark, data_dir))
+
+
 # Named SQL functions of the product catalogue, for use from either language.
 CATALOGUE_FUNCTIONS = {
     "sale_price(list_price INT) RETURNS BIGINT": "CAST(round(list_price * 0.8) AS BIGINT)",
@@ -223,6 +246,18 @@ SELECT order_id, list_filter(items, lambda x: x.item_id LIKE '%K') AS king_items
 FROM d WHERE len(list_filter(items, lambda x: x.item_id LIKE '%K')) > 0
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM purchases),
+     l AS (SELECT DISTINCT order_id, item.item_id AS item
+           FROM (SELECT order_id, unnest(items) AS item FROM purchases) WHERE item.item_id IS NOT NULL),
+     s AS (SELECT item, count(*) AS held FROM l GROUP BY item),
+     p AS (SELECT a.item AS item_a, b.item AS item_b, count(*)::BIGINT AS orders_together
+           FROM l a JOIN l b ON a.order_id = b.order_id AND a.item < b.item GROUP BY ALL)
+SELECT item_a, item_b, orders_together,
+       (orders_together * (SELECT count(*) FROM o))::DOUBLE / (sa.held * sb.held) AS lift
+FROM p JOIN s sa ON sa.item = item_a JOIN s sb ON sb.item = item_b
+"""
+
 ITEM_PREFERENCE_SQL = """
 SELECT item_id, name, price,
   CASE WHEN name = 'Cloudrest Queen Mattress' THEN 'This is my default mattress'

@@ -22,7 +22,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, np.generic):
         return _norm(v.item())
@@ -37,8 +37,6 @@ def _norm(v):
         return v.tz_convert("UTC").tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v).isoformat()
-    if v is pd.NA or v is pd.NaT:
-        return None
     if isinstance(v, bytes):
         return v
     if hasattr(v, "item"):
