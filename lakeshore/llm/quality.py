@@ -25,9 +25,12 @@ TRAINING_DOCUMENTS = 1500
 LEAST_TAIL = 0.6
 _PUNCTUATION = b".,;:!?\"'()[]{}*#%$&|<>-_"
 _REPEATED = BUCKETS - 1
-#: Shares of a text's words count tenfold against the mere presence of a word.
+#: Odd spellings and repetitions count by their share of the words, in tenths.
 _SHARE = 10.0
 _LEAST_WORDS = 20
+#: Words count by how often they occur, in percent of a text taken as 50 words longer: one chance word tells little in a text of any length.
+_PERCENT = 100.0
+_MORE_WORDS = 50
 
 
 def word_features(word: bytes) -> tuple[set[int], int]:
@@ -45,16 +48,18 @@ def word_features(word: bytes) -> tuple[set[int], int]:
 
 
 def text_features(text: str) -> dict[int, float]:
-    """Hashed features of a whole text: 1 for a word that occurs; for odd spellings and for
-    words said twice in a row, their share of the words."""
+    """Hashed features of a whole text: how often words, odd spellings and words said
+    twice in a row occur, each for the text's length."""
     words = text.encode("utf-8", "surrogatepass").split()
-    present, odd = {}, Counter({_REPEATED: sum(a == b for a, b in zip(words, words[1:]))})
+    rate, share = _PERCENT / (len(words) + _MORE_WORDS), _SHARE / max(len(words), _LEAST_WORDS)
+    features = Counter({_REPEATED: share * sum(a == b for a, b in zip(words, words[1:]))})
     for word, n in Counter(words).items():
         buckets, spelling = word_features(word)
-        present |= dict.fromkeys(buckets, 1.0)
+        for bucket in buckets:
+            features[bucket] += rate * n
         if spelling >= 0:
-            odd[spelling] += n
-    return present | {k: _SHARE * n / max(len(words), _LEAST_WORDS) for k, n in odd.items()}
+            features[spelling] += share * n
+    return features
 
 
 class GradeModel(NamedTuple):
@@ -66,7 +71,11 @@ class GradeModel(NamedTuple):
 
 def train(rated: DataFrame, per_grade: int = TRAINING_DOCUMENTS) -> GradeModel:
     """Fit on a bounded sample of ``doc_id``, ``text`` and an integer ``grade`` from 0 (worst) on."""
-    sample = labelled_sample(rated, "grade", per_grade)
+    return fit_grades(labelled_sample(rated, "grade", per_grade))
+
+
+def fit_grades(sample: list[tuple[str, int]]) -> GradeModel:
+    """Fit on texts with their grades."""
     grades = np.array([g for _, g in sample], np.int64)
     if len(set(grades)) < 2:
         return GradeModel(int(grades.max(initial=0)), None)
@@ -86,19 +95,17 @@ class Grader:
         self._clear()
 
     def _clear(self) -> None:
-        self.words, self.odd, self.telling = WordTable(), np.zeros(1 << 16), np.zeros(1 << 16, bool)
-        self.buckets: dict[int, list[int]] = {}
+        self.words, self.odd, self.plain = WordTable(), np.zeros(1 << 16), np.zeros(1 << 16)
 
     def _learn(self, words: list[bytes]) -> None:
         weights = self.model.regression.weights
         if len(self.words) > len(self.odd):
-            self.odd, self.telling = (np.concatenate([x, np.zeros(len(self.words), x.dtype)]) for x in (self.odd, self.telling))
+            self.odd, self.plain = (np.concatenate([x, np.zeros(len(self.words))]) for x in (self.odd, self.plain))
         for row, word in enumerate(words, len(self.words) - len(words)):
             buckets, spelling = word_features(word)
+            self.plain[row] = sum(weights[b] for b in buckets)
             if spelling >= 0:
                 self.odd[row] = weights[spelling]
-            if found := [b for b in buckets if weights[b]]:
-                self.telling[row], self.buckets[row] = True, found
 
     def grade(self, text: str | None) -> tuple[float, float]:
         """Expected grade, and probability of the best grade. Null texts and texts without words get 0, 0."""
@@ -113,9 +120,8 @@ class Grader:
         if self.words.new:
             self._learn(self.words.take_new())
         weights = self.model.regression.weights
-        present = {b for row in set(rows[self.telling[rows]].tolist()) for b in self.buckets[row]}
         shares = self.odd[rows].sum() + weights[_REPEATED] * np.count_nonzero(rows[1:] == rows[:-1])
-        score = sum(weights[b] for b in sorted(present)) + _SHARE * shares / max(len(words), _LEAST_WORDS)
+        score = _PERCENT * self.plain[rows].sum() / (len(words) + _MORE_WORDS) + _SHARE * shares / max(len(words), _LEAST_WORDS)
         tails = self.model.regression.tails(np.array([score]))[0]
         return float(tails.sum()), float(tails[-1])
 

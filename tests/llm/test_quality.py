@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from lakeshore.llm import quality
 
@@ -31,6 +32,22 @@ def test_grades_of_held_out_texts(spark):
     assert np.mean([r.doc_id % 3 == 2 for r in kept.collect()]) > 0.95
 
 
+def test_clean_texts_stay_in_every_length_and_language(data_root):
+    """Half of the labelled documents are for fitting, the others are judged."""
+    docs, labels = (pd.read_parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    rows = docs[docs["text"].notna()].merge(labels.dropna(), on="doc_id").sort_values("doc_id")
+    rows["grade"] = np.where(rows["quality"] < 1, 0, np.where(rows["toxic"] >= 1, 1, 2))
+    rows["length"] = pd.cut(rows["text"].str.split().str.len(), [0, 200, 1000, 10**9], labels=["short", "medium", "long"])
+    fitted = np.random.default_rng(1).random(len(rows)) < 0.5
+    grader = quality.Grader(quality.fit_grades(list(zip(rows["text"][fitted], rows["grade"][fitted]))))
+    judged = rows[~fitted].assign(kept=lambda r: [grader.grade(t)[1] >= quality.LEAST_TAIL for t in r["text"]])
+    clean = judged[judged["grade"] == 2]
+    for group in ("length", "lang"):
+        shares = clean.groupby(group, observed=True)["kept"].mean()
+        assert shares.min() > 0.97, shares
+    assert judged[judged["grade"] < 2]["kept"].mean() < 0.03
+
+
 def test_cached_words_give_the_score_of_the_features():
     rows = make_texts()
     weights = np.where(np.arange(quality.BUCKETS) % 3 == 0, -0.1, 0.0)
