@@ -5,6 +5,7 @@ Everything is DataFrame and SQL functions.
 
 from __future__ import annotations
 
+from math import log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,8 @@ CORPUS_RULES = (
 DAMPING = 0.85
 #: A host is blocked if the part of its rank that comes from blocked pages exceeds the part from trusted ones by this much.
 MARGIN = 0.5
+#: The most that the marked part of a host's rank may still change when propagation ends.
 TOLERANCE = 5e-3
-MAX_ROUNDS = 40
 _LINK = r"""(?i)\shref\s*=\s*["']?\s*((?:https?:)?//[^\s"'<>]+)"""
 
 
@@ -75,22 +76,26 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, toleran
     """Personalised PageRank of two weights at once.
 
     ``seeds`` has ``host``, ``marked`` and ``whole``: how much the host holds of
-    the marked weight and of all weight. Both flow along ``links`` the same way,
-    so ``marked`` never exceeds ``whole``. What moves in a round is stored; rounds
-    end when that is below ``tolerance`` of the whole.
+    the marked weight and of all weight, counted in pages. Both flow along
+    ``links`` the same way, so ``marked`` never exceeds ``whole``. Rounds end when
+    ``marked / whole`` can't change by more than ``tolerance`` for any host with
+    a page of its own, however small it is beside the others.
     """
-    spark = seeds.sparkSession
-    total = seeds.agg(F.sum("whole")).first()[0] or 1.0
-    flow = seeds.select("host", F.expr(f"marked * {1 - damping} as marked"), F.expr(f"whole * {1 - damping} as whole"))
-    ranks = flow
-    for _ in range(MAX_ROUNDS):
-        flow = flow.join(links, flow.host == links.source).groupBy(F.col("target").alias("host")).agg(
-            *(F.sum(F.col(c) * F.col("share") * damping).alias(c) for c in ("marked", "whole")))
-        flow = cut_lineage(flow, spark, "flow")
-        ranks = ranks.union(flow)
-        if (flow.agg(F.sum("whole")).first()[0] or 0.0) < tolerance * total:
-            break
-    return ranks.groupBy("host").agg(F.sum("marked").alias("marked"), F.sum("whole").alias("whole"))
+    kept = 1 - damping
+    ranks = seeds.selectExpr("host", *(f"{c} * {kept} as {name}" for name, c in (("marked", "marked"), ("whole", "whole"), ("new_marked", "marked"), ("new_whole", "whole"))))
+    while True:
+        moved = ranks.where("new_whole > 0").join(links, ranks.host == links.source).select(
+            F.col("target").alias("host"), *((F.col(c) * F.col("share") * damping).alias(c) for c in ("new_marked", "new_whole")))
+        moved = moved.selectExpr("host", "new_marked as marked", "new_whole as whole", "new_marked", "new_whole")
+        before = ranks.selectExpr("host", "marked", "whole", "0D as new_marked", "0D as new_whole")
+        ranks = before.union(moved).groupBy("host").agg(*(F.sum(c).alias(c) for c in ("marked", "whole", "new_marked", "new_whole")))
+        ranks = cut_lineage(ranks, seeds.sparkSession, "ranks")
+        new, part = ranks.agg(F.sum("new_whole"), F.max(F.try_divide("new_whole", "whole"))).first()
+        # All that can still move, against what would matter to a host of one page.
+        left = (new or 0.0) * damping / kept / (tolerance * kept)
+        # No later round adds a greater part to any host than this one did, and after so many rounds nothing that matters is left.
+        if left <= 1 or part * log(left) / -log(damping) <= tolerance:
+            return ranks.select("host", "marked", "whole")
 
 
 def host_verdicts(pages: DataFrame, rules: tuple[Rule, ...] = CORPUS_RULES, margin: float = MARGIN) -> DataFrame:

@@ -57,3 +57,14 @@ def test_hosts_that_link_to_blocked_ones_are_blocked(spark):
              *((i, "http://bad.net/p", None) for i in range(10, 30)), (4, "http://good.org/fr/", link("http://friend.com/")), (5, "http://friend.com/", "")]
     verdicts = {r.host: r.verdict for r in urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), margin=0.3).collect()}
     assert verdicts == {"farm.com": "block", "bad.net": "block", "worse.net": "block", "good.org": "allow", "friend.com": "allow"}
+
+
+def test_verdicts_do_not_depend_on_unrelated_pages(spark):
+    """Made-up pages: two links lead from one host to a large blocked one, beside many pages without links."""
+    page = lambda host, to: (0, f"http://{host}/", f'<a href="http://{to}/">.</a>')
+    pages = spark.createDataFrame([page("far.com", "near.com"), page("near.com", "bad.net")], "page_id long, url string, html string")
+    many = lambda n, host: spark.range(n).selectExpr("id", f"'http://{host}/' as url", "'' as html")
+    pages = pages.union(many(1000, "bad.net"))
+    for others in (0, 100_000):
+        verdicts = {r.host: r.verdict for r in urls.host_verdicts(pages.union(many(others, "other.com"))).collect()}
+        assert verdicts == {"far.com": "block", "near.com": "block", "bad.net": "block"} | ({"other.com": "allow"} if others else {})
