@@ -33,20 +33,21 @@ CANDIDATE = Form("random", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/
 FALSE_DISCOVERIES = 0.01
 #: A string is no longer taken for random if a test finds its value this unlikely.
 LEAST_RANDOM = 0.001
-#: How often two characters of an identifier are equal, and how often its character class changes.
-ORDINARY_MATCHES, ORDINARY_CHANGES = 0.06, 0.25
 MASK = "[SECRET]"
 _SPAN = "array<struct<start:int,end:int,kind:string,found:string>>"
 _BINS_PER_DECADE = 10
 
-#: Inferred encodings: a pattern for the whole string, its alphabet, and the sizes of the alphabet's classes.
+#: Inferred encodings: a pattern for the whole string, its alphabet, the sizes of the alphabet's classes, and how
+#: often two characters of an ordinary string in that alphabet are equal and its character class changes. Ordinary
+#: strings of hex digits are numbers with a few letters, those of one case are words with a few digits. The rates are
+#: those of source code and documentation: in a corpus whose only hex strings are keys, keys would pass for ordinary.
 ENCODINGS = (
-    (r"^[0-9a-f]+$", "0123456789abcdef", (10, 6)),
-    (r"^[0-9A-F]+$", "0123456789ABCDEF", (10, 6)),
-    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (26, 6)),
-    (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz", (10, 26)),
-    (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", (10, 26)),
-    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", (26, 26, 10, 2)),
+    (r"^[0-9a-f]+$", "0123456789abcdef", (10, 6), 0.09, 0.11),
+    (r"^[0-9A-F]+$", "0123456789ABCDEF", (10, 6), 0.09, 0.11),
+    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (26, 6), 0.055, 0.09),
+    (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz", (10, 26), 0.075, 0.08),
+    (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", (10, 26), 0.075, 0.08),
+    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", (26, 26, 10, 2), 0.06, 0.25),
 )
 
 
@@ -87,16 +88,17 @@ def randomness(found: Column) -> Column:
     ``random`` is the Bonferroni-corrected p-value of three tests against
     random characters of the inferred encoding: chi-squared uniformity over
     the alphabet, the number of runs of character classes, and the serial
-    correlation of neighbours. ``ordinary`` is the chance that an identifier
-    of the same length has so few equal characters and so many class changes:
+    correlation of neighbours. ``ordinary`` is the chance that an ordinary
+    string of the same length and encoding has so few equal characters and so many class changes:
     the longer the string, the more it can tell.
     """
     text = F.rtrim(F.translate(found, "=_-", " +/"))
     chosen = None
-    for pattern, alphabet, classes in reversed(ENCODINGS):
+    for pattern, alphabet, classes, matches, changes in reversed(ENCODINGS):
         shares = [c / sum(classes) for c in classes]
         case = F.struct(F.lit(alphabet).alias("alphabet"), F.lit(float(len(alphabet))).alias("size"),
-                        F.lit(sum(s**2 for s in shares)).alias("s2"), F.lit(sum(s**3 for s in shares)).alias("s3"))
+                        F.lit(sum(s**2 for s in shares)).alias("s2"), F.lit(sum(s**3 for s in shares)).alias("s3"),
+                        F.lit(matches).alias("matches"), F.lit(changes).alias("changes"))
         chosen = case if chosen is None else F.when(text.rlike(pattern), case).otherwise(chosen)
 
     def measured(b: Column) -> Column:
@@ -119,9 +121,9 @@ def randomness(found: Column) -> Column:
             F.zip_with(F.slice(d, F.lit(1), F.size(d) - 1), F.slice(d, F.lit(2), F.size(d) - 1), lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
             / F.greatest(F.aggregate(d, F.lit(0.0), lambda a, x: a + x * x), F.lit(1e-9)))
         least = F.least(_upper_tail(chi), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial * F.sqrt(n) + 1 / F.sqrt(n))))
-        pairs = ORDINARY_MATCHES * n * (n - 1) / 2
+        pairs = e["matches"] * n * (n - 1) / 2
         fewer_matches = (pairs - (m["squares"] - n) / 2) / F.sqrt(pairs)
-        more_changes = (m["runs"] - 1 - ORDINARY_CHANGES * (n - 1)) / F.sqrt(ORDINARY_CHANGES * (1 - ORDINARY_CHANGES) * (n - 1))
+        more_changes = (m["runs"] - 1 - e["changes"] * (n - 1)) / F.sqrt(e["changes"] * (1 - e["changes"]) * (n - 1))
         return F.struct(F.least(3 * least, F.lit(1.0)).alias("random"), _upper_tail((fewer_matches + more_changes) / 2**0.5).alias("ordinary"))
 
     return _let(F.struct(text.alias("text"), chosen.alias("e")), lambda b: _let(measured(b), tested))

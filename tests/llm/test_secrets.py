@@ -41,6 +41,23 @@ def test_spans_match_plain_search(spark):
     assert len(random_found) >= 36 and all(len(f) == 40 for f in random_found)
 
 
+def test_keys_of_every_encoding_stand_out(spark):
+    """Invented keys, one to nine ordinary identifiers; none is real."""
+    rng = random.Random(6)
+    upper, lower = string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase
+    kinds = {"upper hex": (upper[:16], 40), "lower hex": (lower[:16], 31), "base32": (string.ascii_uppercase + "234567", 32),
+             "lower base36": (lower, 32), "upper base36": (upper, 32), "base62": (string.ascii_letters + string.digits, 32)}
+    keys = [(kind, "".join(rng.choices(chars, k=n))) for kind, (chars, n) in kinds.items() for _ in range(60)]
+    words = "order item summary table report final version printed customer address delivery window linen pillow".split()
+    joined = lambda: rng.choice(["_", "", "-"]).join([*rng.sample(words, 4), str(rng.randrange(2000, 2030))])
+    ordinary = [rng.choice([str.upper, str.lower])(joined()) for _ in range(9 * len(keys) - 40)] + [f"{rng.randrange(10**5)}00000{rng.randrange(10**12)}{c}" for c in "abcdef" * 7][:40]
+    docs = spark.createDataFrame([*keys, *(("ordinary", x) for x in ordinary)], "kind string, text string").repartition(8)
+    found = docs.select("kind", F.size(secrets.find_secrets(docs["text"], secrets.discovery_threshold(docs))).cast("boolean").cast("double").alias("found"))
+    shares = {r.kind: r.share for r in found.groupBy("kind").agg(F.avg("found").alias("share")).collect()}
+    assert shares.pop("ordinary") < 0.01
+    assert min(shares.values()) > 0.75, shares
+
+
 def test_masking_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "a token=abcdefgh12 b", 5), (1, None, None), (2, "plain", 5)], "doc_id long, text string, n int")
     masked = secrets.mask_secrets(docs)
