@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding of whole texts.
 
 An Aho-Corasick automaton over the vocabulary's pieces drives one pass over
-the text; at each position, every piece that ends there may improve the best
-score so far. This is the segmentation of greatest total score, as a unigram
-model defines it. A file of another model type is read the same way: as its
-pieces and their scores.
+the text. For a BPE model, the one piece is taken at each position that merging
+leaves standing beside the piece before it: a segmentation is that of BPE just
+when this holds for all neighbours. For other models, every piece that ends at
+a position may improve the best score so far, which gives the segmentation of
+greatest total score, as a unigram model defines it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from lakeshore.llm.words import Slices, WordTable, held
 from lakeshore.session import read_table
@@ -27,6 +29,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: How much worse an unknown character is than the worst piece.
 UNKNOWN_PENALTY = 10.0
+#: Neighbouring pieces that a BPE codec remembers.
+PAIRS = 500_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -40,6 +44,9 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
+        self.by_merges = ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.BPE
+        self.scores: dict[str, float] = {}
+        self.pairs: dict[tuple[int | str, int], bool] = {}
         n = self.model.get_piece_size()
         self.pieces = [self.model.id_to_piece(i) for i in range(n)]
         self.automaton = ahocorasick.Automaton()
@@ -54,6 +61,7 @@ class PieceCodec:
             else:
                 score = self.model.get_score(i)
                 worst = min(worst, score)
+                self.scores[piece] = score
                 self.automaton.add_word(piece, (len(piece), score, i))
                 decoded.append(piece.encode())
                 crossing |= {"\n"} & set(piece) | ({SPACE} if SPACE in piece.lstrip(SPACE) else set())
@@ -67,8 +75,51 @@ class PieceCodec:
     def _clear(self) -> None:
         self.table, self.ids = WordTable(), Slices(np.int32)
 
-    def segment(self, unit: str) -> list[int]:
-        """Ids of the best segmentation; ties go to the longer last piece."""
+    def _stands(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both, best score first, ends with these two."""
+        parts, edge = [*left, *right], len(left)
+        score = lambda i: self.scores.get(parts[i] + parts[i + 1], -np.inf)
+        merges = [score(i) for i in range(len(parts) - 1)]
+        while merges and (best := max(merges)) > -np.inf:
+            at = merges.index(best)
+            if at + 1 == edge:
+                return False
+            edge -= at < edge
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del merges[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(merges))):
+                merges[i] = score(i)
+        return edge == bool(left) and len(parts) == edge + 1
+
+    def _merged(self, unit: str) -> list[tuple[int, int]]:
+        """For each position, start and id of the last piece of the text up to there."""
+        come, lasts = [(0, self.unknown)], [""]  # an unknown character stands for itself among the last pieces
+        if len(self.pairs) > PAIRS:
+            self.pairs.clear()
+
+        def fill(upto: int) -> None:
+            while len(come) <= upto:
+                lasts.append(unit[len(come) - 1])
+                come.append((len(come) - 1, self.unknown))
+
+        for end, (length, _, piece) in self.automaton.iter(unit):
+            fill(end)
+            if len(come) > end + 1:
+                continue
+            start = end + 1 - length
+            key = lasts[start], piece
+            stands = self.pairs.get(key)
+            if stands is None:
+                left = key[0] if isinstance(key[0], str) else self.pieces[key[0]]
+                stands = self.pairs[key] = self._stands(left, self.pieces[piece])
+            if stands:
+                come.append((start, piece))
+                lasts.append(piece)
+        fill(len(unit))
+        return come
+
+    def _best(self, unit: str) -> list[tuple[int, int]]:
+        """The same for the greatest total score; ties go to the longer last piece."""
         best, come = [0.0] + [-np.inf] * len(unit), [(0, self.unknown)] * (len(unit) + 1)
         filled = 0  # positions up to here have their final score
 
@@ -89,6 +140,11 @@ class PieceCodec:
             if best[end - length] + score > best[end]:
                 best[end], come[end] = best[end - length] + score, (end - length, piece)
         fill(len(unit))
+        return come
+
+    def segment(self, unit: str) -> list[int]:
+        """Ids of the model's own segmentation."""
+        come = self._merged(unit) if self.by_merges else self._best(unit)
         ids, at = [], len(unit)
         while at:
             start, piece = come[at]

@@ -55,7 +55,15 @@ def make_texts():
 
 
 def test_ids_match_the_library_in_unigram_mode(model):
-    library, own = SentencePieceProcessor(model_proto=as_unigram(model)), pieces.PieceCodec(model)
+    library, own = SentencePieceProcessor(model_proto=as_unigram(model)), pieces.PieceCodec(as_unigram(model))
+    for text in make_texts():
+        normalized = own.normalize(text)
+        assert own.encode(normalized).tolist() == library.encode(text), text
+        assert own.decode(own.encode(normalized)) == normalized
+
+
+def test_ids_match_the_library_for_the_model_as_it_is(model):
+    library, own = SentencePieceProcessor(model_proto=model), pieces.PieceCodec(model)
     for text in make_texts():
         normalized = own.normalize(text)
         assert own.encode(normalized).tolist() == library.encode(text), text
