@@ -70,6 +70,9 @@ class Slices:
         self.starts[self.count + 1:need] = used + np.cumsum(lengths)
         self.count = need - 1
 
+    def lengths(self, rows: np.ndarray) -> np.ndarray:
+        return self.starts[rows + 1] - self.starts[rows]
+
     def gather(self, rows: np.ndarray) -> np.ndarray:
         """The runs of ``rows``, one after the other."""
         first = self.starts[rows]
