@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lakeshore.llm.bpe import read_vocabulary
+from lakeshore.llm.bpe import byte_letters, read_vocabulary
 from lakeshore.llm.pieces import SPACE, read_model
 from lakeshore.llm.words import Slices, WordTable, held
 from lakeshore.session import cut_lineage, read_table
@@ -44,13 +44,6 @@ _BLOCKS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), *_DOCUMENT,
 _COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: printable ones for themselves, the rest from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Side:
     """One tokenizer: the ids of known words, the bytes of each id, and its number as text before each separator."""
 
@@ -98,7 +91,7 @@ class Aligner:
         vocabulary, model = models
         by_bytes, by_pieces = Tokenizer.from_str(vocabulary), SentencePieceProcessor(model_proto=model)
         by_bytes.encode_special_tokens = True  # their names in a text are plain text
-        letters = _byte_letters()
+        letters = byte_letters()
         entries = [by_bytes.id_to_token(i) or "" for i in range(by_bytes.get_vocab_size())]
         pieces = [by_pieces.id_to_piece(i) for i in range(by_pieces.get_piece_size())]
         self.a = Side(lambda texts: [e.ids for e in by_bytes.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)],

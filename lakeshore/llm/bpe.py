@@ -7,6 +7,9 @@ are those of its white-space separated words in a row.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,9 +18,12 @@ from lakeshore.llm.words import Slices, WordTable, held
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-#: Stands between words that are encoded together; words that hold it are encoded on their own.
-_MARK = "\x01"
-_TAIL = ".,!?;:*#%$&|"
+#: Words of lower-case letters (ASCII or Latin-1). The tokenizer neither changes nor splits them, so its merges alone give their ids.
+_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+#: Bytes of text whose new words are encoded in one call.
+TOGETHER = 1 << 20
+#: Punctuation after a lower-case letter (ASCII or Latin-1). No token spans the two unless an apostrophe is involved.
+_AFTER_LETTER = re.compile(rb"""([-.,!?;:*#%$&|"()<>\[\]{}/+=@_~^`\\])(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))""")
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -26,71 +32,62 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: printable ones for themselves, the rest from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 class TextEncoder:
     """Ids of whole texts, each closed by ``end_id``. A null text counts as empty."""
 
     def __init__(self, vocabulary: str, end_id: int = END_OF_DOCUMENT):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.merges, self.letters = self.tokenizer.model, {b: letter for letter, b in byte_letters().items()}
         self.end = np.array([end_id], np.uint32)
-        self.mark = self._ids(_MARK)[0]
         self._clear()
 
     def _clear(self) -> None:
-        self.words, self.ids = WordTable(), Slices(np.uint32)
-        self.cores, self.core_ids = WordTable(), Slices(np.uint32)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_cores(self, cores: list[bytes]) -> None:
-        """Encode words that the tokenizer has not seen yet, many in one call."""
-        for i in range(0, len(cores), 2000):
-            part = [w.decode("utf-8", "surrogatepass") for w in cores[i:i + 2000]]
-            joined = np.array(self._ids(f" {_MARK} ".join(part)), np.uint32)
-            cuts = np.flatnonzero(joined == self.mark)
-            if len(cuts) == len(part) - 1:
-                lengths = np.diff(np.concatenate([[-1], cuts, [len(joined)]])) - 1
-                self.core_ids.extend(np.delete(joined, cuts), lengths)
-            else:  # a word holds the mark itself
-                each = [self._ids(w) for w in part]
-                self.core_ids.extend(np.array([i for x in each for i in x], np.uint32), np.array([len(x) for x in each]))
+        self.words, self.ids = WordTable(600_000, 30_000_000), Slices(np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words as a core of letters and a tail of punctuation where they split so.
-
-        Letters and punctuation never share a token unless an apostrophe is
-        involved, so the ids are the same and far fewer cores are new.
-        """
-        pairs = []
-        for w in words:
-            text = w.decode("utf-8", "surrogatepass")
-            core = text.rstrip(_TAIL)
-            if core and len(core) < len(text) and core.isalpha():
-                pairs.append((self.cores[core.encode()], self.cores[text[len(core):].encode()]))
-            else:
-                pairs.append((self.cores[w], -1))
-        self._encode_cores(self.cores.take_new())
-        rows = np.array(pairs, np.int64)
-        flat = rows.ravel()
-        used = flat >= 0
-        sizes = np.where(used, self.core_ids.starts[flat + 1] - self.core_ids.starts[np.maximum(flat, 0)], 0)
-        self.ids.extend(self.core_ids.gather(flat[used]), sizes.reshape(-1, 2).sum(1))
+        """Encode new words."""
+        rest = [w.decode("utf-8", "surrogatepass") for w in words if not _PLAIN.fullmatch(w)]
+        others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        found = [[t.id for t in self.merges.tokenize(w.decode("latin-1").translate(self.letters))] if _PLAIN.fullmatch(w) else next(others).ids
+                 for w in words]
+        self.ids.extend(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one whole text and the end id, as unsigned 32-bit integers."""
-        raw = (text or "").encode("utf-8", "surrogatepass")
-        if b"<|" not in raw:  # names of special tokens keep their case
-            raw = raw.lower()
-        words = raw.split()
-        if not words:
-            return self.end
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The same for many texts; new words are encoded once for every ``TOGETHER`` bytes of text."""
+        waiting, size = [], 0
+        for text in texts:
+            raw = (text or "").encode("utf-8", "surrogatepass")
+            if b"<|" not in raw:  # names of special tokens stay as they are
+                raw = _AFTER_LETTER.sub(rb" \1", raw.lower())
+            waiting.append(raw.split())
+            size += len(raw)
+            if size >= TOGETHER:
+                yield from self._encode_words(waiting)
+                waiting, size = [], 0
+        yield from self._encode_words(waiting)
+
+    def _encode_words(self, texts: list[list[bytes]]) -> Iterator[np.ndarray]:
         if self.words.full:
             self._clear()
-        rows = self.words.rows(words)
+        rows = self.words.rows([*chain.from_iterable(texts)])
         if self.words.new:
             self._learn(self.words.take_new())
-        return np.concatenate([self.ids.gather(rows), self.end])
+        ids = self.ids.gather(rows)
+        ends = np.concatenate([[0], np.cumsum(self.ids.lengths(rows))])[np.cumsum([0, *map(len, texts)])]
+        for start, end in zip(ends, ends[1:]):
+            yield np.concatenate([ids[start:end], self.end])
 
 
 def encoder(vocabulary: str) -> TextEncoder:

@@ -27,11 +27,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_
 
     @F.pandas_udf(_PIECES)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode, part, seen = encoder(vocabulary).encode, TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encode, part, seen = encoder(vocabulary).encode_all, TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for texts in batches:
             rows = []
-            for text in texts:
-                ids, row = encode(text), []
+            for ids in encode(texts):
+                row = []
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start:start + capacity]
                     row.append({"piece": piece, "start": start, "length": len(own), "ids_crc32": crc32(own.astype("<u4").tobytes()),

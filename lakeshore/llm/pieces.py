@@ -31,6 +31,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Neighbouring pieces that a BPE codec remembers.
 PAIRS = 500_000
+#: Documents whose ids leave a Python worker at once.
+ROWS = 250
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -46,8 +48,10 @@ class PieceCodec:
         self.model = SentencePieceProcessor(model_proto=model)
         self.by_merges = ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.BPE
         self.scores: dict[str, float] = {}
-        self.pairs: dict[tuple[int | str, int], bool] = {}
         n = self.model.get_piece_size()
+        #: For each piece, whether it stands after the pieces met before it so far.
+        self.after: list[dict[int | str, bool]] = [{} for _ in range(n)]
+        self.known = 0
         self.pieces = [self.model.id_to_piece(i) for i in range(n)]
         self.automaton = ahocorasick.Automaton()
         self.unknown, self.bytes, worst, crossing = self.model.unk_id(), {}, 0.0, set()
@@ -91,34 +95,32 @@ class PieceCodec:
                 merges[i] = score(i)
         return edge == bool(left) and len(parts) == edge + 1
 
-    def _merged(self, unit: str) -> list[tuple[int, int]]:
-        """For each position, start and id of the last piece of the text up to there."""
-        come, lasts = [(0, self.unknown)], [""]  # an unknown character stands for itself among the last pieces
-        if len(self.pairs) > PAIRS:
-            self.pairs.clear()
-
-        def fill(upto: int) -> None:
-            while len(come) <= upto:
-                lasts.append(unit[len(come) - 1])
-                come.append((len(come) - 1, self.unknown))
-
+    def _merged(self, unit: str) -> Iterator[tuple[int, int, int]]:
+        """Start, end and id of the pieces that merging leaves, last first."""
+        if self.known > PAIRS:
+            for after in self.after:
+                after.clear()
+            self.known = 0
+        lasts: list[int | str] = ["", *unit]  # the last piece up to each position; where none ends, an unknown character stands for itself
+        found = -1
         for end, (length, _, piece) in self.automaton.iter(unit):
-            fill(end)
-            if len(come) > end + 1:
+            if end == found:
                 continue
-            start = end + 1 - length
-            key = lasts[start], piece
-            stands = self.pairs.get(key)
+            left, after = lasts[end + 1 - length], self.after[piece]
+            stands = after.get(left)
             if stands is None:
-                left = key[0] if isinstance(key[0], str) else self.pieces[key[0]]
-                stands = self.pairs[key] = self._stands(left, self.pieces[piece])
+                stands = after[left] = self._stands(left if isinstance(left, str) else self.pieces[left], self.pieces[piece])
+                self.known += 1
             if stands:
-                come.append((start, piece))
-                lasts.append(piece)
-        fill(len(unit))
-        return come
+                found, lasts[end + 1] = end, piece
+        at = len(unit)
+        while at:
+            piece = lasts[at]
+            start, piece = (at - 1, self.unknown) if isinstance(piece, str) else (at - len(self.pieces[piece]), piece)
+            yield start, at, piece
+            at = start
 
-    def _best(self, unit: str) -> list[tuple[int, int]]:
+    def _best(self, unit: str) -> Iterator[tuple[int, int, int]]:
         """The same for the greatest total score; ties go to the longer last piece."""
         best, come = [0.0] + [-np.inf] * len(unit), [(0, self.unknown)] * (len(unit) + 1)
         filled = 0  # positions up to here have their final score
@@ -140,21 +142,22 @@ class PieceCodec:
             if best[end - length] + score > best[end]:
                 best[end], come[end] = best[end - length] + score, (end - length, piece)
         fill(len(unit))
-        return come
+        at = len(unit)
+        while at:
+            start, piece = come[at]
+            yield start, at, piece
+            at = start
 
     def segment(self, unit: str) -> list[int]:
         """Ids of the model's own segmentation."""
-        come = self._merged(unit) if self.by_merges else self._best(unit)
-        ids, at = [], len(unit)
-        while at:
-            start, piece = come[at]
+        ids = []
+        for start, at, piece in self._merged(unit) if self.by_merges else self._best(unit):
             if piece != self.unknown:
                 ids.append(piece)
             elif self.bytes:
                 ids += [self.bytes[b] for b in reversed(unit[start:at].encode("utf-8", "surrogatepass"))]
             elif not ids or ids[-1] != piece:  # unknown characters in a row are one
                 ids.append(piece)
-            at = start
         return ids[::-1]
 
     def normalize(self, text: str | None) -> str:
@@ -221,9 +224,10 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model)
         for texts in batches:
-            normalized = [own.normalize(t) for t in texts]
-            ids = [own.encode(t) for t in normalized]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": [own.decode(i) == t for i, t in zip(ids, normalized)]})
+            for i in range(0, len(texts), ROWS):  # ids take more room than text, so few rows wait for the rest of their batch
+                normalized = [own.normalize(t) for t in texts.iloc[i:i + ROWS]]
+                ids = [own.encode(t) for t in normalized]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": [own.decode(i) == t for i, t in zip(ids, normalized)]})
 
     found = read_table(spark, data_dir, "documents").select("doc_id", both("text").alias("found"))
     return found.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_ids"), "found.round_trip")

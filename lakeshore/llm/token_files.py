@@ -124,16 +124,24 @@ class Shard:
     def document(self, row: int) -> np.ndarray:
         return self.ids[self.offsets[row]:self.offsets[row + 1]].astype(np.uint32)
 
+    def first_rows(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key's first document by the index, -1 for unknown keys; constant time for a key."""
+        if not len(self.prints):
+            return np.full(len(keys), -1)
+        slots = find_slots(keys, self.displacement, len(self.prints))
+        return np.where(self.prints[slots] == _fingerprints(keys), self.firsts[slots].astype(np.int64), -1)
+
+    def rows(self) -> np.ndarray:
+        """The row of every document, looked up by its key. Documents of one key follow its first; those without a key come first of all."""
+        own = self.keys[self.valid]
+        _, first, which = np.unique(own, return_index=True, return_inverse=True)
+        found = self.first_rows(own) + np.arange(len(own)) - first[which]
+        return np.concatenate([np.flatnonzero(~self.valid), found])
+
     def find(self, key: int) -> list[np.ndarray]:
         """Ids of the documents with a key: one slot and one fingerprint are looked at, whatever the shard's size."""
-        if not len(self.prints):
-            return []
-        one = np.array([key], np.int64)
-        slot = int(find_slots(one, self.displacement, len(self.prints))[0])
-        if self.prints[slot] != _fingerprints(one)[0]:
-            return []
-        row, found = int(self.firsts[slot]), []
-        while row < len(self.keys) and self.valid[row] and self.keys[row] == key:
+        row, found = int(self.first_rows(np.array([key], np.int64))[0]), []
+        while 0 <= row < len(self.keys) and self.valid[row] and self.keys[row] == key:
             found.append(self.document(row))
             row += 1
         return found
@@ -147,12 +155,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str) -> None:
     """
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, number = encoder(vocabulary).encode, TaskContext.get().partitionId(), 0
+        encode, part, number = encoder(vocabulary).encode_all, TaskContext.get().partitionId(), 0
         keys, documents, size = [], [], 0
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
+            for key, ids in zip(batch["key"], encode(batch["text"])):
                 keys.append(int(key) if key else None)
-                documents.append(encode(text))
+                documents.append(ids)
                 size += len(documents[-1])
                 if size >= SHARD_IDS or len(keys) >= SHARD_DOCUMENTS:
                     yield pd.DataFrame({"shard": [pack_shard(part, number, keys, documents)]})
@@ -172,17 +180,18 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a folder: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``."""
+    """All documents of a folder, each found by its key in its shard's hash index: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``."""
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data in batch["content"]:
                 shard = Shard(data)
-                rows = range(len(shard.keys))
+                rows = shard.rows()
+                keys = pd.array(shard.keys[rows], "Int64")
+                keys[~shard.valid[rows]] = None
                 yield pd.DataFrame({
                     "part": shard.header["part"], "number": shard.header["number"],
-                    "doc_id": pd.array(shard.keys, "Int64").copy() if shard.valid.all() else pd.arrays.IntegerArray(shard.keys.copy(), ~shard.valid),
-                    "start": shard.offsets[:-1], "n_tokens": np.diff(shard.offsets),
+                    "doc_id": keys, "start": shard.offsets[rows], "n_tokens": np.diff(shard.offsets)[rows],
                     "ids_crc32": np.fromiter((crc32(shard.document(r).astype("<u4").tobytes()) for r in rows), np.int64, len(rows))})
 
     found = _files(spark, folder).select("content").mapInPandas(

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakeshore.llm import alignment
-from lakeshore.llm.bpe import read_vocabulary
+from lakeshore.llm.bpe import byte_letters, read_vocabulary
 from lakeshore.llm.pieces import read_model
 
 
@@ -20,7 +20,7 @@ def plain(texts, models):
     """Groups, links and counts of all texts, token by token."""
     a_side, b_side = Tokenizer.from_str(models[0]), SentencePieceProcessor(model_proto=models[1])
     a_side.encode_special_tokens = True
-    letters = alignment._byte_letters()
+    letters = byte_letters()
     documents = []
     for text in texts:
         groups, ends = [], [{}, {}]
