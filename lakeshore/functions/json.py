@@ -15,11 +15,20 @@ from pyspark.sql.types import (
 )
 
 
+def _wrapped(text: Column) -> Column:
+    """The text as field ``v`` of an object that goes on after it."""
+    return F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+
+
+def is_one_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value; false for anything after it, and for null."""
+    # text after the value breaks the JSON around it or adds fields to it
+    return F.coalesce(F.json_object_keys(_wrapped(text)) == F.array(F.lit("v"), F.lit("end")), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the whole ``text`` is one JSON object; false for anything after it, and for null."""
-    # inside another object, text after the value breaks the JSON around it
-    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (wrapped == F.array(F.lit("v"), F.lit("end"))), F.lit(False))
+    return F.json_object_keys(text).isNotNull() & is_one_value(text)
 
 
 def _text_fields(dtype: DataType) -> set[str]:
@@ -53,14 +62,14 @@ def _only_text(value: Column, dtype: DataType) -> Column:
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """``struct<v, end>``: the parsed object ``v``, and ``end`` = 1 if nothing follows it.
+    """The parsed object, of a text that :func:`is_one_value`; null if it is another value.
 
     A field of the wrong JSON type is NULL on its own. Spark's parser would
     take numbers and objects for text, so the few documents that may hold such
     a value in a text field are parsed with a check of every text.
     """
-    whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
-    wrap = lambda dtype: StructType([StructField("v", dtype), StructField("end", IntegerType())])
+    whole = _wrapped(text)
+    wrap = lambda dtype: StructType([StructField("v", dtype)])
     plain = F.from_json(whole, wrap(schema))
     names = "|".join(sorted(_text_fields(schema)))
     if not names:

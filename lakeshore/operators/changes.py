@@ -78,7 +78,7 @@ def widen(table_schema: StructType, df_schema: StructType) -> StructType:
     out = StructType(list(table_schema.fields))
     for f in df_schema.fields:
         if f.name not in known:
-            out = out.add(f.name, f.dataType, True)
+            out = out.add(f.name, f.dataType, True, f.metadata)
     return out
 
 

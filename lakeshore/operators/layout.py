@@ -13,7 +13,7 @@ def range_bucket(df: DataFrame, column: str, bits: int = BITS, sample_rows: int
 
     Works for any orderable type. Only the sample (at most about
     ``sample_rows`` values) reaches the driver; the bucket is a JVM
-    expression counting how many boundaries a value passes.
+    expression that finds a value's place among the boundaries by halving.
     """
     total = df.count()
     fraction = min(1.0, sample_rows / max(total, 1))
@@ -31,7 +31,9 @@ def range_bucket(df: DataFrame, column: str, bits: int = BITS, sample_rows: int
     if not bounds:
         return F.lit(0)
     arr = F.array(*[F.lit(b) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b <= F.col(column))), F.lit(0))
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(bits))])
+    passed = lambda count, step: F.get(arr, count + step - 1) <= F.col(column)  # null beyond the last boundary
+    return F.aggregate(steps, F.lit(0), lambda count, step: count + F.when(passed(count, step), step).otherwise(0))
 
 
 def interleave(buckets: list[Column], bits: int = BITS) -> Column:

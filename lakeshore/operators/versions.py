@@ -14,8 +14,8 @@ and merges rewrite only the segments holding affected rows
 (copy-on-write at segment level); appends add one segment; compaction and
 clustering replace many segments by a few well-sized ones.
 
-Only the log (one small row per version) is read on the driver. One writer
-at a time per table.
+Only the log (one small row per version) is read on the driver. A write that
+another one has overtaken fails with :class:`ConcurrentChange`.
 """
 
 from __future__ import annotations
@@ -52,6 +52,10 @@ class ConstraintViolation(ValueError):
     pass
 
 
+class ConcurrentChange(RuntimeError):
+    """Another write to the table was committed first."""
+
+
 @dataclass
 class Commit:
     version: int
@@ -83,8 +87,8 @@ class VersionedTable:
         self._latest: Commit | None = None  # this handle's last commit, to save reading it again
 
     # ---- log ---------------------------------------------------------------------
-    # One JSON file per version, ``_log/<version>.json``, written by the single
-    # writer and published by a rename. The latest commit is found by listing
+    # One JSON file per version, ``_log/<version>.json``, published by a
+    # rename. The latest commit is found by listing
     # the folder; history queries read the whole log as a DataFrame.
     @property
     def log_path(self) -> str:
@@ -180,11 +184,17 @@ class VersionedTable:
         """Rows in segments (answered from Parquet footers; no data pages are read)."""
         return self._read_segments(schema, segments).count() if segments else 0
 
-    def _commit(self, operation: str, schema: StructType, segments: list[str], parameters=None,
+    def _commit(self, prev: Commit | None, operation: str, schema: StructType, segments: list[str], parameters=None,
                 metrics=None, timestamp: dt.datetime | None = None, properties=None,
                 count_rows: bool = True) -> Commit:
-        prev = self.commit_info() if self.exists() else None
+        """Publish the version after ``prev``, the one that the write started from (None for a new table).
+
+        If another writer has committed since, its rows would be lost: the
+        write fails, and nothing that the table holds changes.
+        """
         version = 0 if prev is None else prev.version + 1
+        if (self._versions() or [-1])[-1] != version - 1:
+            raise ConcurrentChange(f"{self.root} changed while version {version} was written; read it again and repeat the write")
         m = dict(metrics or {})
         if count_rows and "num_rows" not in m:
             m["num_rows"] = self._count(schema, segments)
@@ -193,7 +203,10 @@ class VersionedTable:
             dict(parameters or {}), m, None if prev is None else prev.version, schema, segments,
             dict(properties if properties is not None else (prev.properties if prev else {})),
         )
-        self._write_log(commit)
+        try:
+            self._write_log(commit)
+        except FileExistsError as e:
+            raise ConcurrentChange(f"another writer committed version {version} of {self.root} first") from e
         self._latest = commit
         return commit
 
@@ -231,7 +244,7 @@ class VersionedTable:
         props = dict(properties or {})
         if comment:
             props["comment"] = comment
-        return self._commit("CREATE TABLE", schema, [], timestamp=timestamp, properties=props,
+        return self._commit(self.commit_info() if self.exists() else None, "CREATE TABLE", schema, [], timestamp=timestamp, properties=props,
                             metrics={"num_rows": 0})
 
     def append(self, df: DataFrame, timestamp=None, operation: str = "WRITE",
@@ -246,7 +259,7 @@ class VersionedTable:
         rows = ch.align_to(self._prepare(df, prev.properties), schema)
         segs = self._write_segment(rows)
         added = self._count(schema, segs)
-        return self._commit(operation, schema, prev.segments + segs,
+        return self._commit(prev, operation, schema, prev.segments + segs,
                             parameters={"mode": "Append", **(parameters or {})},
                             metrics={"num_output_rows": added,
                                      "num_rows": prev.metrics.get("num_rows", 0) + added},
@@ -266,7 +279,7 @@ class VersionedTable:
             op = "WRITE"
         rows = self._prepare(df, prev.properties)
         segs = self._write_segment(rows)
-        return self._commit(op, schema, segs, parameters={"mode": "Overwrite"}, timestamp=timestamp,
+        return self._commit(prev, op, schema, segs, parameters={"mode": "Overwrite"}, timestamp=timestamp,
                             metrics={"num_rows": self._count(schema, segs)})
 
     def _affected(self, prev: Commit, cond: Column) -> list[str]:
@@ -287,7 +300,7 @@ class VersionedTable:
             written = self._write_segment(rows)
             new_segments += written
             num_rows += self._count(prev.schema, written) - self._count(prev.schema, affected)
-        return self._commit(operation, prev.schema, new_segments, parameters=parameters, timestamp=timestamp,
+        return self._commit(prev, operation, prev.schema, new_segments, parameters=parameters, timestamp=timestamp,
                             metrics={"num_rows": num_rows})
 
     def update(self, assignments: dict[str, Column | str], where: Column | str | None = None,
@@ -352,7 +365,7 @@ class VersionedTable:
         segs = self._write_segment(merged)
         num_rows = (prev.metrics.get("num_rows", 0) - self._count(prev.schema, affected)
                     + self._count(new_schema, segs))
-        return self._commit("MERGE", new_schema, keep + segs,
+        return self._commit(prev, "MERGE", new_schema, keep + segs,
                             parameters={"keys": ",".join(keys), "rewritten_segments": len(affected)},
                             timestamp=timestamp, metrics={"num_rows": num_rows})
 
@@ -364,7 +377,7 @@ class VersionedTable:
         new_rows = ch.insert_new_rows(current, source, keys, null_safe=null_safe, condition=condition)
         segs = self._write_segment(ch.align_to(self._prepare(new_rows, prev.properties), prev.schema))
         added = self._count(prev.schema, segs)
-        return self._commit("MERGE", prev.schema, prev.segments + segs,
+        return self._commit(prev, "MERGE", prev.schema, prev.segments + segs,
                             parameters={"keys": ",".join(keys), "insert_only": "true"},
                             metrics={"num_output_rows": added,
                                      "num_rows": prev.metrics.get("num_rows", 0) + added},
@@ -373,7 +386,7 @@ class VersionedTable:
     def restore(self, version: int, timestamp=None) -> Commit:
         """``RESTORE TO VERSION n``: publishes that version's manifest as a new version."""
         old = self.commit_info(version)
-        return self._commit("RESTORE", old.schema, list(old.segments),
+        return self._commit(self.commit_info(), "RESTORE", old.schema, list(old.segments),
                             parameters={"version": version}, timestamp=timestamp,
                             metrics={"num_rows": old.metrics.get("num_rows", 0)})
 
@@ -381,7 +394,7 @@ class VersionedTable:
         prev = self.commit_info()
         props = dict(prev.properties)
         props[key] = value
-        return self._commit(operation, prev.schema, prev.segments, parameters={key: value},
+        return self._commit(prev, operation, prev.schema, prev.segments, parameters={key: value},
                             timestamp=timestamp, properties=props,
                             metrics={"num_rows": prev.metrics.get("num_rows", 0)})
 
@@ -432,7 +445,7 @@ class VersionedTable:
         c = self.commit_info(version)
         clone = VersionedTable(self.spark, target_root)
         segs = clone._write_segment(self._read_segments(c.schema, c.segments))
-        clone._commit("CLONE", c.schema, segs, parameters={"source": self.root, "shallow": "false",
+        clone._commit(clone.commit_info() if clone.exists() else None, "CLONE", c.schema, segs, parameters={"source": self.root, "shallow": "false",
                                                             "source_version": c.version},
                       timestamp=timestamp, properties=c.properties)
         return clone
@@ -450,7 +463,7 @@ class VersionedTable:
         clone = VersionedTable(self.spark, target_root)
         for owner in sorted({s.rsplit("/data/", 1)[0] for s in c.segments}):
             write_text(self.spark, f"{owner}/_clones/{uuid.uuid4().hex}.txt", clone.root)
-        clone._commit("CLONE", c.schema, list(c.segments),
+        clone._commit(clone.commit_info() if clone.exists() else None, "CLONE", c.schema, list(c.segments),
                       parameters={"source": self.root, "shallow": "true", "source_version": c.version},
                       timestamp=timestamp, properties=c.properties,
                       metrics={"num_rows": c.metrics.get("num_rows", 0)})
@@ -483,6 +496,13 @@ class VersionedTable:
             F.lit(c.properties.get("comment")).cast("string").alias("description"),
         )
 
+    def columns(self) -> DataFrame:
+        """``DESCRIBE TABLE``: ``position``, ``column_name``, ``data_type`` and ``comment`` of each stored column."""
+        fields = self.schema().fields
+        return self.spark.createDataFrame(
+            [(i, f.name, f.dataType.simpleString(), f.metadata.get("comment")) for i, f in enumerate(fields, 1)],
+            "position INT, column_name STRING, data_type STRING, comment STRING")
+
     def optimize(self, target_file_bytes: int = 128 * 1024 * 1024, timestamp=None,
                  cluster_by: list[str] | None = None, force: bool = False) -> Commit:
         """``OPTIMIZE`` (optionally ``ZORDER BY``): the same rows in fewer, target-sized files.
@@ -512,7 +532,7 @@ class VersionedTable:
         params = {"target_file_bytes": target_file_bytes}
         if cluster_by:
             params["zOrderBy"] = json.dumps(cluster_by)
-        return self._commit("OPTIMIZE", prev.schema, segs, parameters=params, timestamp=timestamp,
+        return self._commit(prev, "OPTIMIZE", prev.schema, segs, parameters=params, timestamp=timestamp,
                             metrics={"num_rows": prev.metrics.get("num_rows", 0),
                                      "num_removed_files": n_files})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -47,13 +49,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """
     fs, target = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, target):
+    if fs.exists(target) or not fs.rename(tmp, target):  # a local rename would replace the file
         fs.delete(tmp, False)
         raise FileExistsError(path)
 

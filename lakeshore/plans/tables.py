@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,8 @@ def partition_by_date(purchases: DataFrame, path: str, comment: str, spark: Spar
                       table_name: str | None = None) -> DataFrame:
     """Store purchases partitioned by UTC purchase date, stamped with load time and source file.
 
-    Rows are shuffled on the date first, so each task writes whole dates and
-    a date gets few files instead of one per input task.
+    Rows are brought together by date first, so a date gets few files instead
+    of one per input task; adaptive execution splits a large date over tasks.
     """
     stamped = purchases.select(
         *purchases.columns,
@@ -67,7 +69,7 @@ def partition_by_date(purchases: DataFrame, path: str, comment: str, spark: Spar
         F.current_timestamp().alias("loaded_at"),
         F.col("_metadata.file_path").alias("source_file"),
     )
-    stamped.repartition("purchase_date").write.partitionBy("purchase_date").parquet(path)
+    stamped.hint("rebalance", "purchase_date").write.partitionBy("purchase_date").parquet(path)
     if table_name:
         spark.sql(f"DROP TABLE IF EXISTS {table_name}")
         spark.sql(f"CREATE TABLE {table_name} USING parquet COMMENT '{comment}' LOCATION '{path}'")
@@ -93,6 +95,12 @@ def cluster_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def describe_columns(stored: dict[str, VersionedTable]) -> DataFrame:
+    """Columns of named tables, one row each: ``table_name``, then as :meth:`VersionedTable.columns`."""
+    reports = [t.columns().select(F.lit(name).alias("table_name"), "*") for name, t in stored.items()]
+    return reduce(DataFrame.unionAll, reports)
+
+
 def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location, format, version, file count and size of the stored purchase table."""
     use_utc(spark)

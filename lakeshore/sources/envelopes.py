@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeshore.functions.json import is_json_object, parse_object
+from lakeshore.functions.json import is_json_object, is_one_value, parse_object
 from lakeshore.functions.schemas import ENVELOPE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -53,9 +53,9 @@ def parse_events(decoded: DataFrame, keep: list[str] | None = None,
     """
     keep = keep if keep is not None else ["key", "partition", "offset"]
     schema = StructType([f for f in EVENT_SCHEMA.fields if fields is None or f.name in fields])
-    parsed = decoded.select(*keep, F.inline(F.array(parse_object(F.col("value"), schema))).alias("_event", "_end"))
+    parsed = decoded.where(is_one_value(F.col("value"))).select(*keep, F.inline(F.array(parse_object(F.col("value"), schema))).alias("_event"))
     ordered = [c for c in EVENT_COLUMNS if c in schema.names]
-    return parsed.where("_event is not null and _end = 1").select(*keep, *[F.col("_event")[c].alias(c) for c in ordered])
+    return parsed.where("_event is not null").select(*keep, *[F.col("_event")[c].alias(c) for c in ordered])
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:

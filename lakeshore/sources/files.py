@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.versions import VersionedTable
+
 
 def export_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = True,
                      mode: str = "append") -> None:
@@ -18,28 +20,49 @@ def export_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Tr
         "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
+def _csv_options(sep: str, header: bool, multi_line: bool) -> str:
+    return f"header '{str(header).lower()}', delimiter '{sep}', multiLine '{str(multi_line).lower()}'"
+
+
 def delimited_table(spark: SparkSession, name: str, ddl: str, path: str, sep: str = "|",
-                    header: bool = True) -> DataFrame:
-    """An external table over delimited files, with declared columns bound by position."""
+                    header: bool = True, multi_line: bool = True) -> DataFrame:
+    """An external table over delimited files, with declared columns bound by position.
+
+    ``multi_line`` allows line breaks in values, and one task reads a whole file;
+    without it, large files are split over tasks.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({ddl}) USING CSV "
-        f"OPTIONS (header '{str(header).lower()}', delimiter '{sep}', multiLine 'true') LOCATION '{path}'"
-    )
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING CSV OPTIONS ({_csv_options(sep, header, multi_line)}) LOCATION '{path}'")
     return spark.table(name)
 
 
+def delimited_view(spark: SparkSession, name: str, ddl: str, path: str, sep: str = "|",
+                   header: bool = True, multi_line: bool = True) -> DataFrame:
+    """A session view over delimited files that carries its reader options, for any later query of the session."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({ddl}) USING CSV OPTIONS (path '{path}', {_csv_options(sep, header, multi_line)})")
+    return spark.table(name)
+
+
+def table_from_view(spark: SparkSession, view: str, root: str) -> VersionedTable:
+    """A stored table with the rows that a view has now. Files that land behind the view later don't change it."""
+    spark.catalog.refreshTable(view)  # the view may have been read before its latest files landed
+    rows, table = spark.table(view), VersionedTable(spark, root)
+    table.create(rows.schema)
+    table.append(rows, operation="CREATE TABLE AS SELECT", parameters={"source": view})
+    return table
+
+
 def refresh(spark: SparkSession, name: str) -> DataFrame:
     """Make files added behind an external table visible (``REFRESH TABLE``)."""
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
-def read_csv_strict(spark: SparkSession, path: str, ddl: str, header: bool = True) -> DataFrame:
-    """Typed CSV that aborts the whole read on the first malformed line (``FAILFAST``)."""
+def read_csv_strict(spark: SparkSession, path: str, ddl: str, header: bool = True, multi_line: bool = True) -> DataFrame:
+    """Typed CSV that aborts the whole read on the first malformed line (``FAILFAST``); ``multi_line`` as in :func:`delimited_table`."""
     return (
         spark.read.schema(ddl).option("header", header).option("mode", "FAILFAST")
-        .option("multiLine", "true").csv(path)
+        .option("multiLine", multi_line).csv(path)
     )
 
 

@@ -131,3 +131,14 @@ def test_raw_readers(spark, tmp_dir):
     with open(f"{path}/c.csv", "w") as f:
         f.write("id|name\n1|x\n")
     assert files.read_csv_default(spark, f"{path}/c.csv").columns == ["_c0"]
+
+
+def test_table_from_a_csv_view_keeps_its_rows(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, " Ann | Bö ", [1, 2]), (2, None, None)], "id BIGINT, t STRING, xs ARRAY<INT>")
+    files.export_delimited(rows, f"{tmp_dir}/csv")
+    view = files.delimited_view(spark, "exported_rows", "id BIGINT, t STRING, xs STRING", f"{tmp_dir}/csv")
+    assert view.count() == 2
+    files.export_delimited(rows, f"{tmp_dir}/csv")
+    table = files.table_from_view(spark, "exported_rows", f"{tmp_dir}/table")
+    files.export_delimited(rows, f"{tmp_dir}/csv")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, " Ann | Bö ", "[1,2]")] * 2 + [(2, None, None)] * 2

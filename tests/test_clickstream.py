@@ -130,3 +130,11 @@ def test_nested_schema_comes_from_an_order_with_items(spark):
     schema = c.infer_event_schema(messages(
         spark, '{"event_name": "home", "items": []}', '{"event_name": "finalize", "items": [{"item_id": "A", "quantity": 2}]}'))
     assert schema["items"].dataType.simpleString() == "array<struct<item_id:string,quantity:bigint>>"
+
+
+def test_text_after_the_event_is_no_event(spark):
+    values = ['{"user_id":"a"}', '{"user_id":"a"},"b":2', '{"user_id":"a"},"v":{}', '{"user_id":"a"} x', '[1]', '7']  # made up for the test
+    rows = spark.createDataFrame([(b"k", 0, i, 0, "t", v.encode()) for i, v in enumerate(values)],
+                                 "key BINARY, partition INT, offset BIGINT, timestamp BIGINT, topic STRING, value BINARY")
+    assert [r.offset for r in site_events(rows).collect()] == [0]
+    assert sorted(r.offset for r in quarantined(decode(rows)).collect()) == [1, 2, 3, 4, 5]

@@ -6,6 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.streaming.tables import AppendTable
+from lakeshore.operators.changes import SchemaMismatch
 from lakeshore.plans import eventlog
 from lakeshore.plans import orders as o
 
@@ -96,3 +98,14 @@ def test_copy_into_loads_each_file_once(spark, tmp_dir):
     o.copy_files_into(*args)
     table = o.copy_files_into(*args)
     assert sorted(r.order_id for r in table.read().collect()) == [1, 1, 2]
+
+
+def test_unfinished_batches_are_not_read_and_columns_widen(spark, tmp_dir):
+    table = AppendTable(spark, f"{tmp_dir}/stream")
+    assert table.write_batch(spark.range(3), 0) and not table.write_batch(spark.range(9), 0)
+    spark.range(100).write.parquet(f"{table.root}/_writing/broken")  # a write that never ended
+    table.write_batch(spark.range(3, 5).withColumn("code", F.lit("x")), 1)
+    table.write_batch(spark.range(5, 6), 2)
+    assert sorted((r.id, r.code) for r in table.read().collect()) == [(0, None), (1, None), (2, None), (3, "x"), (4, "x"), (5, None)]
+    with pytest.raises(SchemaMismatch):
+        table.write_batch(spark.range(1).select(F.col("id").cast("string")), 3)

@@ -4,11 +4,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshore.operators.changes import (
     SchemaMismatch, WhenMatchedDelete, WhenMatchedUpdate, WhenNotMatchedInsert,
 )
-from lakeshore.operators.versions import ConstraintViolation, VersionNotFound, VersionedTable
+from lakeshore.operators.versions import ConcurrentChange, ConstraintViolation, VersionNotFound, VersionedTable
 
 STOCK = "item STRING, colour STRING, weight_kg DOUBLE, on_sale BOOLEAN"
 
@@ -136,3 +137,32 @@ def test_expiry_keeps_what_a_clone_reads(spark, tmp_dir):
     t.delete("a = 1")
     assert t.expire(retain_hours=0, dry_run=False).count() == 0
     assert sorted(r.a for r in clone.read().collect()) == [1, 2]
+
+
+def test_an_overtaken_write_fails_and_loses_nothing(spark, tmp_dir):
+    t = VersionedTable(spark, f"{tmp_dir}/shared")
+    rows = spark.range(5)
+    t.create(rows.schema)
+    t.append(rows)
+    slow, started = VersionedTable(spark, t.root), []
+    write = slow._write_segment
+
+    def overtaken(df, **kw):
+        if not started:
+            started.append(t.append(spark.range(5, 10)))
+        return write(df, **kw)
+
+    slow._write_segment = overtaken
+    with pytest.raises(ConcurrentChange):
+        slow.append(spark.range(10, 15))
+    assert sorted(r.id for r in t.read().collect()) == list(range(10))
+    slow.append(spark.range(10, 15))  # repeated on the newest version
+    assert VersionedTable(spark, t.root).read().count() == 15
+
+
+def test_column_report_follows_the_table(spark, tmp_dir):
+    t = VersionedTable(spark, f"{tmp_dir}/described")
+    t.create(StructType.fromDDL("id BIGINT, day DATE COMMENT 'the `day`'"))
+    t.append(spark.sql("SELECT 1L AS id, DATE'2024-01-01' AS day, array(named_struct('a', 'x', 'b', 2L)) AS items"), evolve_schema=True)
+    assert [tuple(r) for r in t.columns().orderBy("position").collect()] == [
+        (1, "id", "bigint", None), (2, "day", "date", "the `day`"), (3, "items", "array<struct<a:string,b:bigint>>", None)]
