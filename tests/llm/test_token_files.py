@@ -15,7 +15,7 @@ def vocabulary():
 def test_ids_are_the_tokenizers(vocabulary):
     encoder = TextEncoder(vocabulary)
     texts = ["", None, "It's 'sun ,'s — a,— x", "ÁB <|endoftext|> <|EndOfText|>", "\x01 a\x01b \x1c c", "a b c's d.'ll",
-             "İstanbul ΣΑΣ Σ. 2024's", "linen, linen. LINEN!!! linen", "é .́ ≮", "x" * 3000]
+             "İstanbul BELEDİYESİ. ΣΑΣ Σ. 2024's", "linen, linen. LINEN!!! linen", "é .́ ≮", "x" * 3000]
     for text in texts + texts:  # the second time from the word table
         assert encoder.encode(text).tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
