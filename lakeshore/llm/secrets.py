@@ -5,6 +5,7 @@ Everything is Spark SQL functions; text never leaves the JVM.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,7 @@ LEAST_RANDOM = 0.001
 MASK = "[SECRET]"
 _SPAN = "array<struct<start:int,end:int,kind:string,found:string>>"
 _BINS_PER_DECADE = 10
+_BLOCK_BITS = 12  # masking cuts texts into blocks of 4,096 characters
 
 #: Inferred encodings: a pattern for the whole string, its alphabet, the sizes of the alphabet's classes, and how
 #: often two characters of an ordinary string in that alphabet are equal and its character class changes. Ordinary
@@ -56,8 +58,17 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0), lambda a, x: a + x)
+def _running(values: Column, join, step: int = 1) -> Column:
+    """Each value joined with all before it, or with all after it if ``step`` is -1.
+
+    The reach doubles each time, so n values take n log n joins.
+    """
+    def doubled(values: Column) -> Column:
+        rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+        return F.aggregate(rounds, values, lambda done, r: _let(step * F.pow(F.lit(2), r).cast("int"), lambda reach: F.transform(
+            done, lambda x, i: F.coalesce(join(x, F.get(done, i - reach)), x))))
+
+    return _let(values, doubled)
 
 
 def spans(text: Column, form: Form) -> Column:
@@ -67,19 +78,21 @@ def spans(text: Column, form: Form) -> Column:
                      F.transform(F.split(text, form.pattern, -1), F.length).alias("gaps"))
 
     def placed(p: Column) -> Column:
-        def span(found: Column, i: Column) -> Column:
-            start = _total(F.slice(p["gaps"], F.lit(1), i + 1)) + _total(F.transform(F.slice(p["found"], F.lit(1), i), F.length))
-            return F.struct(start.alias("start"), (start + F.length(found)).alias("end"), F.lit(form.kind).alias("kind"),
-                            F.when(F.length(F.get(p["value"], i)) >= form.least, found).alias("found"))
-        return F.filter(F.transform(p["found"], span), lambda s: s["found"].isNotNull())
+        steps = F.transform(p["gaps"], lambda gap, i: gap + F.coalesce(F.length(F.get(p["found"], i - 1)), F.lit(0)))
+        found = _let(_running(steps, lambda a, b: a + b), lambda starts: F.transform(p["found"], lambda found, i: F.struct(
+            F.get(starts, i).alias("start"), (F.get(starts, i) + F.length(found)).alias("end"), F.lit(form.kind).alias("kind"),
+            F.when(F.length(F.get(p["value"], i)) >= form.least, found).alias("found"))))
+        return F.filter(found, lambda s: s["found"].isNotNull())
 
     return F.when(text.rlike(form.pattern), _let(parts, placed)).otherwise(F.array()).cast(_SPAN)
 
 
 def _upper_tail(z: Column) -> Column:
-    """P(Z > z) for a standard normal Z, by a logistic approximation; bounded away from 0."""
-    z = F.greatest(F.least(z, F.lit(12.0)), F.lit(-12.0))
-    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+    """P(Z > z) for a standard normal Z, within 0.3% also far out, by Borjesson and Sundberg's bound; as at 12 beyond that."""
+    def tail(z: Column) -> Column:
+        return F.exp(-z * z / 2) / ((0.661 * z + 0.339 * F.sqrt(z * z + 5.51)) * math.sqrt(2 * math.pi))
+
+    return _let(F.greatest(F.least(z, F.lit(12.0)), F.lit(-12.0)), lambda z: F.when(z < 0, 1 - tail(-z)).otherwise(tail(z)))
 
 
 def randomness(found: Column) -> Column:
@@ -161,8 +174,16 @@ def find_secrets(text: Column, threshold: int | None) -> Column:
     if threshold is None:
         return _ordered(known)
     random = F.filter(_candidates(text), lambda c: (_evidence(c["p"]["ordinary"]) >= threshold) & (c["p"]["random"] >= LEAST_RANDOM))
-    return _let(known, lambda k: _ordered(F.concat(k, F.transform(F.filter(random, lambda c: ~F.exists(
-        k, lambda s: (s["start"] < c["span"]["end"]) & (c["span"]["start"] < s["end"]))), lambda c: c["span"]))))
+    return _let(_ordered(F.concat(known, F.transform(random, lambda c: c["span"]))), _without_repeats)
+
+
+def _without_repeats(found: Column) -> Column:
+    """Ordered spans without the random strings that overlap a known form."""
+    known = lambda s: s["kind"] != CANDIDATE.kind
+    bounds = F.struct(_running(F.transform(found, lambda s: F.when(known(s), s["end"]).otherwise(0)), F.greatest).alias("reached"),
+                      _running(F.transform(found, lambda s: F.when(known(s), s["start"]).otherwise(2**31 - 1)), F.least, -1).alias("next"))
+    return _let(bounds, lambda b: F.filter(found, lambda s, i: known(s) | (
+        (F.get(b["reached"], i) <= s["start"]) & (F.get(b["next"], i) >= s["end"]))))
 
 
 def _ordered(found: Column) -> Column:
@@ -171,18 +192,28 @@ def _ordered(found: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda k: k["span"])
 
 
+def _masked(text: Column, found: Column, mask: str) -> Column:
+    """The text with ``mask`` in place of each group of overlapping spans, of which there is at least one."""
+    def joined(b: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:  # only reads the blocks in between, since Spark counts characters from the start
+            first = F.shiftright(start, _BLOCK_BITS)
+            near = F.array_join(F.slice(b["blocks"], first + 1, F.shiftright(end, _BLOCK_BITS) - first + 1), "")
+            return F.substring(near, start - F.shiftleft(first, _BLOCK_BITS) + 1, end - start)
+
+        def piece(span: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(b["reached"], i - 1), F.lit(0))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(mask))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(found, piece), ""), between(F.element_at(b["reached"], -1), F.length(text)))
+
+    return _let(F.struct(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _BLOCK_BITS}}}"), F.lit(0)).alias("blocks"),
+                         _running(F.transform(found, lambda s: s["end"]), F.greatest).alias("reached")), joined)
+
+
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; overlapping ones by one mask. All rows and columns stay."""
     text = docs["text"]
-
-    def step(done: Column, span: Column) -> Column:
-        apart = F.struct(F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mask)).alias("text"), span["end"].alias("at"))
-        return F.when(span["start"] >= done["at"], apart).otherwise(
-            F.struct(done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at")))
-
-    masked = _let(find_secrets(text, discovery_threshold(docs)), lambda found: F.when(F.size(found) == 0, text).otherwise(
-        F.aggregate(found, F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step,
-                    lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))))
+    masked = _let(find_secrets(text, discovery_threshold(docs)), lambda found: F.when(F.size(found) == 0, text).otherwise(_masked(text, found, mask)))
     return docs.select(*(masked.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 

@@ -1,3 +1,5 @@
+import hashlib
+import math
 import random
 import re
 import string
@@ -64,3 +66,25 @@ def test_masking_keeps_the_rest(spark):
     assert masked.columns == docs.columns
     assert sorted(masked.collect(), key=str) == sorted([(1, "a [SECRET] b", 5), (1, None, None), (2, "plain", 5)], key=str)
     assert secrets.mask_secrets(docs.where(F.lit(False))).count() == 0
+
+
+def test_text_full_of_secrets(spark):
+    """Digests made up for the test: many in one text take about as long as in many texts."""
+    digests = [hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "é\n".join(digests))], "doc_id long, text string")
+    found = docs.select(secrets.find_secrets(docs["text"], 10).alias("s")).selectExpr("size(s) n", "s[99999].start last", "exists(s, x -> x.kind = 'random') again").first()
+    assert tuple(found) == (100_000, 99_999 * 34, False)
+    fewer = spark.createDataFrame([("é\n".join(digests[:20_000]),)], "text string")
+    assert secrets.mask_secrets(fewer).first().text == "é\n".join([secrets.MASK] * 20_000)
+
+
+def test_overlapping_secrets_get_one_mask(spark):
+    """Made-up values at block borders: an assigned digest is two findings in one place."""
+    texts = ["x " * n + f"token={'0123456789abcdef' * 2}ff tail" for n in (0, 2030, 2044, 2048, 5000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert sorted(r.text for r in secrets.mask_secrets(docs).collect()) == sorted(re.sub("token=[0-9a-f]+", secrets.MASK, t) for t in texts)
+
+
+def test_small_tail_probabilities(spark):
+    tails = spark.createDataFrame([(z,) for z in (-9.0, -1.0, 0.0, 1.0, 3.0, 5.0, 6.0, 11.0)], "z double").select("z", secrets._upper_tail(F.col("z")).alias("p"))
+    assert all(math.isclose(r.p, math.erfc(r.z / 2**0.5) / 2, rel_tol=0.003) for r in tails.collect())
