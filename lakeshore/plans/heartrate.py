@@ -21,12 +21,13 @@ from lakeshore.operators import cdc
 from lakeshore.operators.access import mask_for, redact, restrict_rows
 from lakeshore.operators.quality import DROP, Rule, keep_passing, rule_counts
 from lakeshore.operators.versions import VersionedTable
+from lakeshore.plans.orders import ingest_bronze
 from lakeshore.session import read_table, use_utc
-from lakeshore.streaming.ingest import csv_stream, evolve_schema, json_lines_stream, run_available
+from lakeshore.streaming.ingest import csv_stream, run_available
 from lakeshore.streaming.pipeline import Pipeline
 from lakeshore.streaming.tables import AppendTable
 
-READING_HINTS = "time DOUBLE"
+READING_HINTS = "time DOUBLE, heartrate DOUBLE"
 PATIENT_DDL = "mrn BIGINT, name STRING"
 READING_RULES = [Rule("positive_heartrate", "heartrate > 0", DROP)]
 ENRICHED = ["device_id", "mrn", "heartrate", "time", "name"]
@@ -137,15 +138,12 @@ def heartrate_policy_view(spark: SparkSession, data_dir: str, member: bool = Tru
 
 def run_heartrate_pipeline(spark: SparkSession, readings_landing: str, patients_landing: str,
                            storage: str, clock=None) -> Pipeline:
-    """One update: stream-stream enrichment, then the running daily means."""
+    """One update: new readings to bronze, stream-stream enrichment, then the running daily means."""
     use_utc(spark)
     p = Pipeline(spark, "heartrate", storage, clock=clock)
     with p.update() as u:
-        schema = evolve_schema(spark, u.checkpoint("recordings_schema"), readings_landing, hints=READING_HINTS)
-        readings = json_lines_stream(spark, readings_landing, schema, provenance=False).drop("_rescued_data")
+        bronze = ingest_bronze(u, spark, readings_landing, "recordings_bronze", hints=READING_HINTS)
         patients = csv_stream(spark, patients_landing, StructType.fromDDL(PATIENT_DDL), provenance=False)
-        typed = typed_readings(readings)
-        joined = typed.join(patients, "mrn", "inner").select(*ENRICHED)
         enriched = AppendTable(spark, u.table("recordings_enriched"))
         u.flow_definition("recordings_enriched", ["recordings_bronze", "patients"], "APPEND")
 
@@ -157,7 +155,9 @@ def run_heartrate_pipeline(spark: SparkSession, readings_landing: str, patients_
             u.flow_progress("recordings_enriched",
                             spark.read.parquet(enriched.batch_path(batch_id)).count(), counts)
 
-        run_available(joined, u.checkpoint("recordings_enriched"), write_enriched)
+        if not bronze.is_empty():
+            joined = typed_readings(bronze.read_stream()).join(patients, "mrn", "inner").select(*ENRICHED)
+            run_available(joined, u.checkpoint("recordings_enriched"), write_enriched)
 
         means = VersionedTable(spark, u.table("daily_patient_avg"))
         u.flow_definition("daily_patient_avg", ["recordings_enriched"], "UPDATE")

@@ -18,7 +18,7 @@ from lakeshore.operators.quality import FAIL, Rule, check_fail_rules, rule_count
 from lakeshore.operators.versions import VersionedTable
 from lakeshore.session import read_table, use_utc
 from lakeshore.streaming.ingest import (
-    RESCUED, evolve_schema, infer_schema, json_lines_stream, run_available,
+    RESCUED, evolve_columns, json_lines_stream, parse_lines, run_available,
 )
 from lakeshore.streaming.pipeline import Pipeline, Update
 from lakeshore.streaming.tables import AppendTable
@@ -30,15 +30,17 @@ def ingest_bronze(u: Update, spark: SparkSession, landing: str, name: str,
                   all_text: bool = False, hints: str | None = None) -> AppendTable:
     """Landed JSON files to an append-only bronze table, each file once."""
     bronze = AppendTable(spark, u.table(name))
-    schema = evolve_schema(spark, u.checkpoint(f"{name}_schema"), landing, all_text=all_text, hints=hints)
     u.flow_definition(name, [], "APPEND")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if bronze.write_batch(batch, batch_id):
+        if bronze.has_batch(batch_id):
+            return
+        columns = evolve_columns(batch, bronze, all_text, hints)
+        if bronze.write_batch(parse_lines(batch, columns), batch_id):
             n = spark.read.parquet(bronze.batch_path(batch_id)).count()
             u.flow_progress(name, n)
 
-    run_available(json_lines_stream(spark, landing, schema), u.checkpoint(name), write)
+    run_available(json_lines_stream(spark, landing), u.checkpoint(name), write)
     return bronze
 
 
@@ -120,16 +122,18 @@ def copy_files_into(spark: SparkSession, source: str, target_root: str, checkpoi
     """``COPY INTO``: load JSON files under ``source`` that no earlier load has read.
 
     The checkpoint remembers the loaded files, so a repeated load with no
-    new files adds nothing.
+    new files adds nothing. Without a ``schema``, columns follow the data.
     """
     table = AppendTable(spark, target_root)
-    schema = schema or infer_schema(spark, source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
+        if table.has_batch(batch_id):
+            return
+        columns = schema or evolve_columns(batch, table)
+        if columns.fields:
+            table.write_batch(parse_lines(batch, columns, rescue=False, provenance=False), batch_id)
 
-    run_available(json_lines_stream(spark, source, schema, rescue=False, provenance=False),
-                  checkpoint, write)
+    run_available(json_lines_stream(spark, source), checkpoint, write)
     return table
 
 

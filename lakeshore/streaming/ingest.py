@@ -2,24 +2,27 @@
 
 New files under a landing folder are read exactly once per target: the
 stream checkpoint records which files were consumed, and each run processes
-what is new with ``trigger(availableNow=True)``. Schemas are inferred in
-batch, saved with the target, and widened when later files bring new
-fields; JSON fields that fit no column are kept in ``_rescued_data``.
+what is new with ``trigger(availableNow=True)``. Each batch of JSON lines is
+inspected as it is loaded: fields that the target lacks widen it, and fields
+that fit no column are kept in ``_rescued_data``.
 """
 
 from __future__ import annotations
 
-import json
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType, DataType, DecimalType, DoubleType, NullType, StringType, StructField, StructType, VariantType,
+)
 
-from lakeshore import paths
 from lakeshore.functions.json import rescued_fields
 from lakeshore.operators.changes import widen
+from lakeshore.streaming.tables import AppendTable
 
 RESCUED = "_rescued_data"
+PROVENANCE = ("processing_time", "source_file")
 
 
 def all_strings(schema: StructType) -> StructType:
@@ -36,90 +39,66 @@ def with_hints(schema: StructType, hints: str | None) -> StructType:
     return StructType(fields + list(hinted.values()))
 
 
-def infer_schema(spark: SparkSession, source, fmt: str = "json", options: dict | None = None,
-                 modified_after: str | None = None) -> StructType:
-    """Schema of the files under ``source`` (a folder or a list of files)."""
-    reader = spark.read.format(fmt).option("recursiveFileLookup", "true").options(**(options or {}))
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
-    schema = reader.load(source).schema
-    return StructType([f for f in schema.fields if f.name != "_corrupt_record"])
+def _column_type(found: DataType) -> DataType:
+    """The type of a table column for values of a JSON type.
 
+    Numbers that are not whole 64-bit ones are DOUBLE; fields that were null
+    throughout or of several types are text, as are objects without fields.
+    """
+    if isinstance(found, StructType):
+        return StructType([StructField(f.name, _column_type(f.dataType)) for f in found.fields]) if found.fields else StringType()
+    if isinstance(found, ArrayType):
+        return ArrayType(_column_type(found.elementType))
+    if isinstance(found, DecimalType):
+        return DoubleType()
+    return StringType() if isinstance(found, (NullType, VariantType)) else found
 
-def _schema_lines(spark: SparkSession, location: str) -> list[str]:
-    """Saved schema versions, oldest first (one small file each)."""
-    names = paths.list_names(spark, location, "schema-*.json")
-    return [paths.read_text(spark, f"{location}/{n}") for n in names]
 
+def fields_of(lines: DataFrame) -> StructType:
+    """Names and types of all fields of the JSON objects in ``value``, from one aggregate over the lines.
 
-def saved_schema(spark: SparkSession, location: str) -> StructType | None:
-    """The latest schema saved at ``location`` by :func:`save_schema`, if any."""
-    lines = _schema_lines(spark, location)
-    return StructType.fromJson(json.loads(lines[-1])) if lines else None
+    Lines that hold no valid object add nothing.
+    """
+    objects = F.when(F.col("value").rlike(r"^\s*\{"), F.try_parse_json("value"))
+    found = lines.select(objects.alias("v")).where("v is not null").agg(F.schema_of_variant_agg("v")).first()[0]
+    if not found.startswith("OBJECT<"):
+        return StructType()
+    # quoted names stay as they are
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], found)
+    return StructType([StructField(f.name, _column_type(f.dataType)) for f in DataType.fromDDL(ddl).fields])
 
 
-def save_schema(spark: SparkSession, location: str, schema: StructType, generation: int) -> None:
-    """Save a schema version as a small JSON file."""
-    paths.write_text(spark, f"{location}/schema-{generation:08d}.json", json.dumps(schema.jsonValue()))
+def evolve_columns(lines: DataFrame, table: AppendTable, all_text: bool = False, hints: str | None = None) -> StructType:
+    """The table's own columns, followed by those that only the new ``lines`` bring.
 
+    Only the new lines are read, so an update costs the same whatever has
+    landed before. Known columns keep their type: a later value of another
+    type is rescued instead of changing the column.
+    """
+    found = fields_of(lines)
+    found = with_hints(all_strings(found) if all_text else found, hints)
+    merged = found if table.is_empty() else widen(table.schema(), found)
+    return StructType([f for f in merged.fields if f.name not in (*PROVENANCE, RESCUED)])
 
-def evolve_schema(spark: SparkSession, location: str, source: str, all_text: bool = False,
-                  hints: str | None = None, fmt: str = "json") -> StructType:
-    """The saved schema, widened with fields found in files not inferred before.
 
-    The folder is listed (metadata only) and compared with the files already
-    inferred, kept beside the schema; only new files are read for inference,
-    so each run's cost follows the new data, not everything ever landed. New
-    fields are appended; known fields keep their type, so a later file with
-    another type for a known field rescues that value instead of changing
-    the column.
-    """
-    def shape(found: StructType) -> StructType:
-        return with_hints(all_strings(found) if all_text else found, hints)
-
-    seen_path = f"{location}/_inferred_files"
-    # The file index lists the folder on the driver (as any file scan does); no job runs.
-    listed = spark.read.format("text").option("recursiveFileLookup", "true").load(source).inputFiles()
-    seen = set()
-    for name in paths.list_names(spark, seen_path, "files-*.txt"):
-        seen.update(paths.read_text(spark, f"{seen_path}/{name}").splitlines())
-    new_files = sorted(set(listed) - seen)
-    lines = _schema_lines(spark, location)
-    old = StructType.fromJson(json.loads(lines[-1])) if lines else None
-    if not new_files:
-        if old is None:
-            raise FileNotFoundError(f"no files to infer a schema from under {source}")
-        return old
-    found = shape(infer_schema(spark, new_files, fmt))
-    merged = found if old is None else widen(old, found)
-    if old is None or len(merged.fields) != len(old.fields):
-        save_schema(spark, location, merged, len(lines))
-    batch = len(paths.list_names(spark, seen_path, "files-*.txt"))
-    paths.write_text(spark, f"{seen_path}/files-{batch:08d}.txt", "\n".join(new_files))
-    return merged
-
-
-def json_lines_stream(spark: SparkSession, source: str, schema: StructType, rescue: bool = True,
-                      provenance: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream JSON-lines files as typed rows, with rescued fields and source file.
-
-    Lines are read as text and parsed with ``from_json``, so a field of the
-    wrong type becomes NULL alone and is also kept, with any undeclared
-    field, in ``_rescued_data``.
-    """
+def json_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of JSON files as text in ``value``, with processing time and source file."""
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(source).where(F.length("value") > 0)
-    cols: list[Column] = []
-    if provenance:
-        cols += [F.current_timestamp().alias("processing_time"),
-                 F.col("_metadata.file_path").alias("source_file")]
-    parsed = lines.select(*cols, F.from_json("value", schema).alias("_j"),
-                          *( [rescued_fields(F.col("value"), schema).alias(RESCUED)] if rescue else []))
-    names = (["processing_time", "source_file"] if provenance else [])
-    return parsed.select(*names, *[F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields],
-                         *([RESCUED] if rescue else []))
+    return reader.load(source).where(F.length("value") > 0).select(
+        F.current_timestamp().alias("processing_time"), F.col("_metadata.file_path").alias("source_file"), "value")
+
+
+def parse_lines(lines: DataFrame, schema: StructType, rescue: bool = True, provenance: bool = True) -> DataFrame:
+    """Lines of :func:`json_lines_stream` as typed rows.
+
+    A field of the wrong type becomes NULL alone and is also kept, with any
+    undeclared field, in ``_rescued_data``.
+    """
+    parsed = lines.withColumn("_j", F.from_json("value", schema))
+    return parsed.select(*(PROVENANCE if provenance else []), *[F.col("_j")[f.name].alias(f.name) for f in schema.fields],
+                         *([rescued_fields(F.col("value"), schema).alias(RESCUED)] if rescue else []))
 
 
 def csv_stream(spark: SparkSession, source: str, schema: StructType, provenance: bool = True,

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.streaming import ingest
 from lakeshore.streaming.tables import AppendTable
 from lakeshore.operators.changes import SchemaMismatch
 from lakeshore.plans import eventlog
@@ -94,10 +95,35 @@ def test_copy_into_loads_each_file_once(spark, tmp_dir):
     _land(landing, "a.json", [{"order_id": 1}, {"order_id": 1}])
     args = (spark, landing, f"{tmp_dir}/t", f"{tmp_dir}/ck")
     o.copy_files_into(*args)
-    _land(landing, "b.json", [{"order_id": 2}])
+    _land(landing, "b.json", [{"order_id": 2, "code": "x"}])
     o.copy_files_into(*args)
     table = o.copy_files_into(*args)
-    assert sorted(r.order_id for r in table.read().collect()) == [1, 1, 2]
+    assert sorted((r.order_id, r.code) for r in table.read().collect()) == [(1, None), (1, None), (2, "x")]
+
+
+def test_fields_are_found_by_one_pass_over_lines(spark):
+    """Made-up lines, some deliberately broken."""
+    lines = ['{"id": 1, "price": 2, "odd `name": {"x": 1.0, "OBJECT<": "a"}, "tags": [], "kind": 1, "none": null}',
+             '{"id": 2, "price": 2.5, "tags": ["t"], "kind": "one", "empty": {}, "late": true}', "", "[1]", '"text"', '{"broken": ', None]
+    found = ingest.fields_of(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert {f.name: f.dataType.simpleString() for f in found.fields} == {
+        "id": "bigint", "price": "double", "odd `name": "struct<OBJECT<:string,x:double>", "tags": "array<string>",
+        "kind": "string", "none": "string", "empty": "string", "late": "boolean"}
+    assert not ingest.fields_of(spark.createDataFrame([("[1]",)], "value string")).fields
+
+
+def test_an_update_opens_new_files_only(spark, tmp_dir):
+    landing, storage = f"{tmp_dir}/landing", f"{tmp_dir}/storage"
+    _land(landing, "a.json", [_order(1, 1_700_000_000)])
+    o.run_orders_pipeline(spark, landing, storage)
+    with open(f"{landing}/a.json", "w") as f:  # a loaded file may go bad without any effect on later updates
+        f.write("x" * os.path.getsize(f"{landing}/a.json"))
+    os.utime(f"{landing}/a.json", (1_700_000_000, 1_700_000_000))
+    _land(landing, "b.json", [{**_order(2, 1_700_000_000), "source_file": "clash"}])
+    o.run_orders_pipeline(spark, landing, storage)
+    rows = {r.order_id: r for r in o.read_orders_bronze(spark, storage).collect()}
+    assert set(rows) == {1, 2} and rows[2].source_file.endswith("b.json")
+    assert json.loads(rows[2]["_rescued_data"]) == {"source_file": "clash"}
 
 
 def test_unfinished_batches_are_not_read_and_columns_widen(spark, tmp_dir):
