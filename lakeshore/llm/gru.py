@@ -74,8 +74,8 @@ class ByteTagger:
         p = self._probabilities(forward, np.take_along_axis(backward, turn[:, :, None], 0))
         return p.transpose(1, 0, 2)[np.arange(len(steps)) < lengths[:, None]]
 
-    def pool(self, sequences: list[bytes]) -> np.ndarray:
-        """For each sequence, the sum of its positions' class probabilities."""
+    def pool(self, sequences: list[bytes], bounds: np.ndarray) -> np.ndarray:
+        """For each sequence, the sum of class probabilities from its first position in ``bounds`` up to its second."""
         out = np.zeros((len(sequences), len(self.weights["bias"])), np.float32)
         order = np.argsort(np.fromiter(map(len, sequences), np.int64, len(sequences)), kind="stable")
         for i in range(0, len(order), _BLOCK):
@@ -85,7 +85,8 @@ class ByteTagger:
             forward = self._read(steps, "f")
             backward = self._read(np.take_along_axis(steps, turn, 0), "b")
             p = self._probabilities(forward, np.take_along_axis(backward, turn[:, :, None], 0))
-            p[np.arange(len(steps))[:, None] >= lengths] = 0
+            at = np.arange(len(steps))[:, None]
+            p[(at < bounds[part, 0]) | (at >= bounds[part, 1])] = 0
             out[part] = p.sum(0)
         return out
 

@@ -20,8 +20,9 @@ from lakeshore.session import read_table
 #: The most documents per language, and words drawn from them, that training reads.
 TRAINING_DOCUMENTS = 200
 TRAINING_WORDS = 20_000
-#: Bytes that the network reads in one go; longer words continue with a fresh state.
+#: Longer words are labelled in runs of so many bytes, each read with ``CONTEXT`` bytes on either side.
 MAX_BYTES = 48
+CONTEXT = 16
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 
@@ -31,10 +32,31 @@ class LanguageModel(NamedTuple):
     tagger: ByteTagger
 
 
-def _pieces(word: bytes) -> list[bytes]:
-    """A word with the space before it, in runs that the network reads."""
+class Piece(NamedTuple):
+    """Bytes that the network reads in one go, and where those that it labels start and end."""
+
+    read: bytes
+    start: int
+    end: int
+
+
+def _pieces(word: bytes) -> list[Piece]:
+    """A word with the space before it, cut between characters if it is long, as in scripts without spaces."""
     word = b" " + word
-    return [word[i:i + MAX_BYTES] for i in range(0, len(word), MAX_BYTES)]
+
+    def border(at: int) -> int:
+        while 0 < at < len(word) and word[at] & 0xC0 == 0x80:
+            at -= 1
+        return min(max(at, 0), len(word))
+
+    cuts = [0]
+    while len(word) - cuts[-1] > MAX_BYTES:
+        cuts.append(border(cuts[-1] + MAX_BYTES))
+    out = []
+    for start, end in zip(cuts, [*cuts[1:], len(word)]):
+        first = border(start - CONTEXT)
+        out.append(Piece(word[first:border(end + CONTEXT)], start - first, end - first))
+    return out
 
 
 def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS, seed: int = 7) -> LanguageModel:
@@ -44,7 +66,7 @@ def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = TRA
     rng = np.random.default_rng(seed)
     sequences, classes = [], []
     for i, language in enumerate(languages):
-        own = [p for text, lang in sample if lang == language for w in text.encode().split() for p in _pieces(w)]
+        own = [p.read for text, lang in sample if lang == language for w in text.encode().split() for p in _pieces(w)]
         if own:
             sequences += [own[j] for j in rng.integers(0, len(own), words)]
             classes += [i] * words
@@ -66,7 +88,9 @@ class Scorer:
     def _learn(self, words: list[bytes]) -> None:
         pieces = [_pieces(w) for w in words]
         starts = np.cumsum([0, *map(len, pieces[:-1])])
-        sums = np.add.reduceat(self.model.tagger.pool([p for own in pieces for p in own]), starts)
+        flat = [p for own in pieces for p in own]
+        bounds = np.array([(p.start, p.end) for p in flat])
+        sums = np.add.reduceat(self.model.tagger.pool([p.read for p in flat], bounds), starts)
         if len(self.words) > len(self.sums):
             self.sums = np.concatenate([self.sums, np.zeros((len(self.words), self.sums.shape[1]), np.float32)])
         self.sums[len(self.words) - len(words):len(self.words)] = sums
@@ -121,7 +145,7 @@ def label_positions(text: str, model: LanguageModel) -> list[tuple[int, int, str
     runs: list[tuple[int, int, str]] = []
     for word in regex.finditer(r"[^\x20\x09-\x0D]+", text):
         pieces = _pieces(word[0].encode())
-        labels = np.concatenate([model.tagger.label([p]) for p in pieces]).argmax(1)[1:]
+        labels = np.concatenate([model.tagger.label([p.read])[p.start:p.end] for p in pieces]).argmax(1)[1:]
         at = 0
         for i, char in enumerate(word[0], word.start()):
             name = model.languages[labels[at]]

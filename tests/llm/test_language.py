@@ -46,3 +46,15 @@ def test_long_words_and_no_labels(spark):
     docs = spark.createDataFrame([(1, "x" * 5000, None), (2, None, None)], "doc_id long, text string, lang string")
     assert language.keep_clear_languages(docs).count() == 0
     assert language.keep_clear_languages(docs.limit(0)).columns == docs.columns
+
+
+def test_long_words_read_as_if_in_one_go():
+    """Words of scripts without spaces; a network with random weights will do."""
+    tagger = ByteTagger(3)
+    for word in ("床和枕头" * 40, "ที่นอนและหมอน" * 9, "a" + "é🛏" * 50, "x" * 500, "short"):
+        pieces = language._pieces(word.encode())
+        assert b"".join(p.read[p.start:p.end] for p in pieces).decode() == " " + word
+        assert all(p.read.decode() for p in pieces)
+        whole = tagger.pool([b" " + word.encode()], np.array([(0, len(word.encode()) + 1)]))[0]
+        parts = tagger.pool([p.read for p in pieces], np.array([(p.start, p.end) for p in pieces])).sum(0)
+        assert np.allclose(whole, parts, rtol=1e-3)
