@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.json import is_json_object, json_path
-from lakeshore.session import read_table, use_utc
+from lakeshore.session import cut_lineage, read_table, use_utc
 
 FLOW_DEFINITION = (
     "struct<flow_definition: struct<output_dataset: string, input_datasets: array<string>>>"
@@ -22,6 +22,7 @@ EXPECTATIONS = (
 )
 FLOW_METRICS = "struct<flow_progress: struct<metrics: struct<num_output_rows: bigint>>>"
 UPDATE_STATE = "struct<update_progress: struct<state: string>>"
+_NEVER = -(1 << 63)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +112,38 @@ def log_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_lineage(_log(spark, data_dir))
 
 
+def refresh_times(log: DataFrame) -> DataFrame:
+    """Per dataset of the lineage, when it was last refreshed and how old the oldest data behind it is.
+
+    ``data_as_of`` is the earliest refresh among the dataset and all that feed
+    it, directly or through others; null if one of them was never refreshed.
+    Each round hands these times one dataset further, so there are as many
+    rounds as datasets feed each other in a row. Circles come to rest too.
+    """
+    spark = log.sparkSession
+    lineage = cut_lineage(dataset_lineage(log).where("output_dataset is not null").select("output_dataset", "input_datasets"), spark, "lineage")
+    done = distinct_events(log, "flow_progress").where(
+        is_json_object(F.col("details")) & (json_path(F.col("details"), "flow_progress.status") == "COMPLETED"))
+    refreshed = done.groupBy(F.col("origin.flow_name").alias("dataset")).agg(F.max("timestamp").alias("refreshed_at"))
+    datasets = lineage.select(F.col("output_dataset").alias("dataset")).distinct().join(refreshed, "dataset", "left")
+    # a missing refresh counts as the earliest of all, and so passes on like any other time
+    known = cut_lineage(datasets.withColumn("oldest", F.coalesce(F.unix_micros("refreshed_at"), F.lit(_NEVER))), spark, "freshness")
+    feeds = lineage.select("output_dataset", F.explode("input_datasets").alias("dataset")).distinct()
+    changed = True
+    while changed:
+        behind = feeds.join(known, "dataset").groupBy(F.col("output_dataset").alias("dataset")).agg(F.min("oldest").alias("behind"))
+        older = F.coalesce(F.col("behind") < F.col("oldest"), F.lit(False))
+        known = cut_lineage(known.select("dataset", "refreshed_at", "oldest").join(behind, "dataset", "left").select(
+            "dataset", "refreshed_at", F.least("oldest", "behind").alias("oldest"), older.alias("changed")), spark, "freshness")
+        changed = not known.where("changed").isEmpty()
+    return known.select("dataset", "refreshed_at", F.when(F.col("oldest") != _NEVER, F.timestamp_micros("oldest")).alias("data_as_of"))
+
+
+def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every pipeline dataset was last refreshed, and how old the oldest data behind it is, to find stale tables."""
+    return refresh_times(_log(spark, data_dir))
+
+
 def quality_metrics(log: DataFrame) -> DataFrame:
     """Passing and failing rows per update, dataset and rule, summed as 64-bit integers."""
     progress = distinct_events(log, "flow_progress").where(is_json_object(F.col("details")))
