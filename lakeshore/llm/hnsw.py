@@ -6,12 +6,22 @@ import io
 
 import numpy as np
 
-LINKS = 16
+LINKS = 32
 CANDIDATES = 64
+#: Narrowest beam of a search, and the share of true neighbours that a wider one must find.
 BEAM = 128
+RECALL = 0.95
+_TRIED = 128
 LAYER_FACTOR = 16
 _BLOCK = 512
-_EXPAND = 4
+_COMPARED = 1 << 23  # pairs of vectors in memory at once
+_STEPS = 32  # a search expands this part of its beam at once
+
+
+def _blocks(rows: int, nodes: int) -> list[slice]:
+    """Stretches of rows, short enough to compare each with all nodes in bounded memory."""
+    size = max(1, min(_BLOCK, _COMPARED // max(nodes, 1)))
+    return [slice(i, min(i + size, rows)) for i in range(0, rows, size)]
 
 
 def _spread_out(base: np.ndarray, near: np.ndarray, similarity: np.ndarray, vectors: np.ndarray, links: int) -> np.ndarray:
@@ -45,8 +55,8 @@ def _link_layer(vectors: np.ndarray) -> np.ndarray:
     n = len(vectors)
     forward = np.full((n, LINKS), -1, np.int32)
     nearness = np.full((n, LINKS), -np.inf, np.float32)
-    for start in range(0, n, _BLOCK):
-        rows = np.arange(start, min(start + _BLOCK, n))
+    for block in _blocks(n, n):
+        rows = np.arange(block.start, block.stop)
         similarity = vectors[rows] @ vectors[:rows[-1] + 1].T
         similarity[np.arange(rows[-1] + 1) >= rows[:, None]] = -np.inf
         near = _top(similarity, CANDIDATES)
@@ -64,8 +74,7 @@ def _link_layer(vectors: np.ndarray) -> np.ndarray:
     back = np.full((n, CANDIDATES), -1, np.int32)
     back_value = np.full((n, CANDIDATES), -np.inf, np.float32)
     back[target[kept], place[kept]], back_value[target[kept], place[kept]] = source[kept], value[kept]
-    backward = np.concatenate([_spread_out(vectors[i:i + _BLOCK], back[i:i + _BLOCK], back_value[i:i + _BLOCK], vectors, LINKS)
-                               for i in range(0, n, _BLOCK)])
+    backward = np.concatenate([_spread_out(vectors[b], back[b], back_value[b], vectors, LINKS) for b in _blocks(n, n)])
     return np.concatenate([forward, backward], 1)
 
 
@@ -113,16 +122,31 @@ class Graph:
         if len(self.vectors) <= beam:
             return _top(queries.astype(np.float32) @ self.vectors.T, beam)
         out = []
-        for i in range(0, len(queries), _BLOCK):
-            part = queries[i:i + _BLOCK].astype(np.float32)
+        for block in _blocks(len(queries), len(self.vectors)):
+            part = queries[block].astype(np.float32)
             found = np.zeros((len(part), 1), np.int64)
             for layer in reversed(self.layers[1:]):
                 found = self._walk(part, found, layer, 8)
             out.append(self._walk(part, found, self.layers[0], beam))
         return np.concatenate(out) if out else np.zeros((0, beam), np.int64)
 
+    def fit_beam(self, k: int, recall: float = RECALL) -> int:
+        """The narrowest beam, by doubling, that finds a share ``recall`` of the true ``k`` nearest of some nodes.
+
+        Vectors without clusters need wider beams than clustered ones. At the
+        widest, a search compares all nodes.
+        """
+        asked = self.vectors[np.linspace(0, len(self.vectors) - 1, min(_TRIED, len(self.vectors))).astype(int)]
+        nearest, beam = _top(asked @ self.vectors.T, k), BEAM
+        while beam < len(self.vectors):
+            found = self.search(asked, beam)
+            if np.mean([np.isin(near, got).mean() for near, got in zip(nearest, found)]) >= recall:
+                break
+            beam *= 2
+        return beam
+
     def _walk(self, queries: np.ndarray, starts: np.ndarray, links: np.ndarray, beam: int) -> np.ndarray:
-        """Best-first search of one layer for all queries at once, a few expansions each per step."""
+        """Best-first search of one layer for all queries at once, some expansions each per step."""
         rows = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), len(links) + 1), bool)  # the last column stands for -1
         seen[:, -1] = True
@@ -132,7 +156,7 @@ class Graph:
         value = np.where(nodes < 0, -np.inf, np.einsum("qcd,qd->qc", self.vectors[nodes], queries))
         done = nodes < 0
         while not done.all():
-            at = np.argsort(np.where(done, np.inf, -value), axis=1, kind="stable")[:, :_EXPAND]
+            at = np.argsort(np.where(done, np.inf, -value), axis=1, kind="stable")[:, :-(-beam // _STEPS)]
             open_ = ~np.take_along_axis(done, at, 1)
             np.put_along_axis(done, at, True, 1)
             new = np.where(open_[:, :, None], links[np.take_along_axis(nodes, at, 1)], -1).reshape(len(queries), -1)

@@ -7,13 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.hnsw import BEAM, Graph
+from lakeshore.llm.hnsw import Graph
 from lakeshore.session import cut_lineage, read_table
 
-#: Distinct vectors in one graph. Larger shards make searches cheaper and builds dearer.
-SHARD_VECTORS = 16_384
-#: Queries that one task answers from one shard.
-QUERY_BLOCK = 4_096
+#: Least distinct vectors in one graph, and the most bytes of vectors in a larger one.
+SHARD_VECTORS, SHARD_BYTES = 16_384, 1 << 25
+#: A task answers one query from a shard for every so many of its nodes, or more.
+NODES_PER_QUERY = 4
 NEIGHBOURS = 20
 _SALTS = 64
 
@@ -37,8 +37,20 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def build_index(vectors: DataFrame, copies: int = NEIGHBOURS + 1, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """Index usable vectors: one row ``shard``, ``graph``, ``ids``, ``starts`` for each shard, stored in the shared folder.
+def shard_size(rows: int, width: int) -> int:
+    """Vectors in a shard of a table of ``rows``.
+
+    Larger shards make a search cheaper and a build dearer. With the square
+    root of the table, both together grow least.
+    """
+    return max(SHARD_VECTORS, min(int(64 * rows ** 0.5), SHARD_BYTES // (4 * width)))
+
+
+def build_index(vectors: DataFrame, copies: int = NEIGHBOURS + 1, shard_vectors: int | None = None) -> DataFrame:
+    """Index usable vectors: one row ``shard``, ``graph``, ``ids``, ``starts``, ``beam`` for each shard, stored in the shared folder.
+
+    ``beam`` is how wide a search of the shard must be to find ``copies``
+    neighbours, as measured against a full comparison for some of its vectors.
 
     Equal vectors are one node with its ``copies`` smallest ids, which are all
     that a search can return, so a common vector neither fills a shard nor
@@ -50,28 +62,31 @@ def build_index(vectors: DataFrame, copies: int = NEIGHBOURS + 1, shard_vectors:
     nodes = few.groupBy("embedding").agg(F.slice(F.array_sort(F.collect_list("vec_id")), 1, copies).alias("ids"))
     nodes = cut_lineage(nodes, vectors.sparkSession, "vectors")
     size = nodes.agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width")).first()
-    width, shards = size["width"] or 1, -(-size["rows"] // shard_vectors) or 1
+    width = size["width"] or 1
+    shards = -(-size["rows"] // (shard_vectors or shard_size(size["rows"], width))) or 1
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.iloc[np.argsort(rows["ids"].str[0].to_numpy())]
         rows = rows.iloc[Graph.order(len(rows))]
         starts = np.cumsum([0, *map(len, rows["ids"])])
-        return pd.DataFrame({"shard": [key[0]], "graph": [Graph.build(_matrix(rows["embedding"], width)).to_bytes()],
-                             "ids": [np.concatenate(rows["ids"].to_list())], "starts": [starts]})
+        graph = Graph.build(_matrix(rows["embedding"], width))
+        return pd.DataFrame({"shard": [key[0]], "graph": [graph.to_bytes()], "ids": [np.concatenate(rows["ids"].to_list())],
+                             "starts": [starts], "beam": [graph.fit_beam(copies)]})
 
     dealt = nodes.withColumn("shard", F.expr(f"pmod(xxhash64(embedding), {shards})"))
-    index = dealt.groupBy("shard").applyInPandas(build, "shard long, graph binary, ids array<long>, starts array<long>")
+    index = dealt.groupBy("shard").applyInPandas(build, "shard long, graph binary, ids array<long>, starts array<long>, beam long")
     return cut_lineage(index, vectors.sparkSession, "vector-index")
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, beam: int = BEAM, block: int = QUERY_BLOCK) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, block: int | None = None) -> DataFrame:
     """The ``k`` nearest found of each query by largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Every shard answers every query in blocks, then the shards' best are
     merged. A query's own id is no candidate. ``score`` is computed in double
     precision; ties go to the smaller id.
     """
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    last, nodes = index.agg(F.max("shard"), F.max(F.size("starts"))).first()
+    shards, block = (last or 0) + 1, block or max(SHARD_VECTORS, nodes or 0) // NODES_PER_QUERY
     blocks = -(-queries.count() // block) or 1
 
     def answer(key: tuple, graphs: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -81,7 +96,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, beam
         graph, ids, starts = Graph.from_bytes(graphs["graph"][0]), np.asarray(graphs["ids"][0]), np.asarray(graphs["starts"][0])
         vectors = _matrix(asked["embedding"], graph.vectors.shape[1])
         found = []
-        for query, vector, nodes in zip(asked["vec_id"], vectors, graph.search(vectors, beam)):
+        for query, vector, nodes in zip(asked["vec_id"], vectors, graph.search(vectors, int(graphs["beam"][0]))):
             nodes = nodes[nodes >= 0]
             scores = (graph.vectors[nodes].astype(np.float64) * vector).sum(1)
             lengths = starts[nodes + 1] - starts[nodes]
@@ -103,6 +118,10 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, beam
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest found in all ``embeddings`` for every vector whose ``vec_id`` is divisible by 20."""
+    """The 20 nearest found in all ``embeddings`` for every vector whose ``vec_id`` is divisible by 20.
+
+    Repeated rows count once. Vectors that cannot be compared (see
+    :func:`usable_vectors`) take no part, and an empty table gives no rows.
+    """
     vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
     return search_index(build_index(vectors), vectors.where("vec_id % 20 = 0"))

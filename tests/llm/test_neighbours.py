@@ -29,6 +29,24 @@ def test_recall_against_brute_force(spark):
     assert list(got[got["query_id"] == 2050]["vec_id"])[:3] == brute(rows, 2050, rows[2050], 3)
 
 
+def test_recall_without_clusters(spark):
+    rng = np.random.default_rng(3)
+    rows = (rng.standard_normal((9000, 64)) * rng.uniform(0.5, 1.5, (9000, 1))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    vectors = neighbours.usable_vectors(table)
+    index = neighbours.build_index(vectors, shard_vectors=5000)
+    got = neighbours.search_index(index, vectors.where("vec_id % 50 = 0")).toPandas()
+    scores = rows[::50].astype(np.float64) @ rows.T
+    scores[np.arange(180), np.arange(0, 9000, 50)] = -np.inf
+    nearest = np.argsort(-scores, 1)[:, :20]
+    assert np.mean([np.isin(nearest[q // 50], found["vec_id"]).mean() for q, found in got.groupby("query_id")]) >= 0.95
+
+
+def test_shards_grow_with_the_table_within_memory():
+    sizes = [neighbours.shard_size(n, 64) for n in (0, 10_000, 1_000_000, 10**10)]
+    assert sizes == [16_384, 16_384, 64_000, 131_072]
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (20, [2.0]), (1, [0.5, 9.0, 1.0]), (2, None), (3, []), (4, [0.0, 0.0]), (5, [1.0, None]),
             (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (None, [1.0, 1.0]), (20, [2.0]), (40, None)]
