@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cached_property
 from time import perf_counter
 from typing import NamedTuple
+from zlib import compress
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 #: Rows on which the rules' cost and selectivity are estimated. It affects speed only, never a verdict.
 SAMPLE_ROWS = 400
+#: Longer texts are left out of that sample, so that it stays small.
+SAMPLE_CHARS = 100_000
 _SPACE = b" \t\n\x0b\x0c\r"
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -81,6 +84,15 @@ class Measures:
         """Words in capitals only."""
         return sum(map(str.isupper, self.text.split()))
 
+    @cached_property
+    def n_letters(self) -> int:
+        return sum(map(str.isalpha, self.text))
+
+    @cached_property
+    def packed_bytes(self) -> int:
+        """Size after fast compression, which finds repeats of any length and place."""
+        return len(compress(self.raw, 1))
+
 
 class Rule(NamedTuple):
     name: str
@@ -97,16 +109,19 @@ JUNK_RULES = (
     Rule("symbols instead of prose", lambda m: 4 * m.n_symbols > m.n_words),
     Rule("repeated lines", lambda m: 2 * m.n_dup_lines > len(m.lines)),
     Rule("many capitals", lambda m: 4 * m.n_shouted > m.n_words),
+    Rule("few letters", lambda m: 2 * m.n_letters < len(m.text)),
+    Rule("little of its own", lambda m: 10 * m.packed_bytes < len(m.raw)),
     Rule("word length", lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words),
 )
 
 
-def order_rules(texts: list[str | None], rules: tuple[Rule, ...]) -> tuple[Rule, ...]:
+def order_rules(texts: list[str | None], rules: tuple[Rule, ...], counted: tuple[str, ...] = ()) -> tuple[Rule, ...]:
     """Order rules by rejections per second, as measured on ``texts``.
 
     The best rule comes first; the others are measured again on what it
-    leaves, so a rule that only repeats another's rejections sinks. Without
-    texts the given order stays.
+    leaves, so a rule that only repeats another's rejections sinks. Measures
+    named in ``counted`` are worked out for every text anyway and cost a rule
+    nothing. Without texts the given order stays.
     """
     rest, ordered = list(rules), []
     texts = list(texts)
@@ -114,6 +129,9 @@ def order_rules(texts: list[str | None], rules: tuple[Rule, ...]) -> tuple[Rule,
         found = []
         for rule in rest:
             measures = [Measures(t) for t in texts]
+            for m in measures:
+                for name in counted:
+                    getattr(m, name)
             began = perf_counter()
             rejected = [rule.rejects(m) for m in measures]
             found.append((sum(rejected) / max(perf_counter() - began, 1e-9), -len(found), rule, rejected))
@@ -125,8 +143,9 @@ def order_rules(texts: list[str | None], rules: tuple[Rule, ...]) -> tuple[Rule,
 
 
 def sample_texts(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[str | None]:
-    """At most ``rows`` texts for the estimates: the first rows of the table."""
-    return [r.text for r in docs.select("text").limit(rows).collect()]
+    """At most ``rows`` texts for the estimates: the first rows of the table, without very long ones."""
+    short = F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS
+    return [r.text for r in docs.select("text").where(short).limit(rows).collect()]
 
 
 def passes(text: Column, rules: tuple[Rule, ...]) -> Column:
@@ -156,8 +175,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     rules only look at texts that the base rules leave.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    rules = order_rules(sample_texts(docs), JUNK_RULES)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    rules = order_rules(sample_texts(docs), JUNK_RULES, counts)
 
     @F.pandas_udf(f"{', '.join(f'{c} long' for c in counts)}, base_failed boolean, kept boolean")
     def judge(texts: pd.Series) -> pd.DataFrame:

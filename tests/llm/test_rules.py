@@ -37,6 +37,29 @@ def test_cheap_selective_rules_come_first():
     assert rules.order_rules([], (never, slow)) == (never, slow)
 
 
+def test_counts_that_are_there_anyway_cost_nothing():
+    counted = rules.Rule("counted", lambda m: m.n_repeat_words > 0 or m.n_words < 3)
+    asked = rules.Rule("asked", lambda m: sum(map(len, m.text)) < 0 or len(m.text.split()) < 3)
+    texts = ["linen " * 3000 + "x", "one two"] * 20
+    assert [r.name for r in rules.order_rules(texts, (asked, counted), ("n_words", "n_repeat_words"))][0] == "counted"
+
+
+def test_table_of_counts_and_verdicts(spark, tmp_dir):
+    prose = " ".join(f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]} rests" for i in range(60))
+    numbers = " ".join(f"{i * i * 7919}" for i in range(100, 300))
+    block = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}n" for i in range(200))
+    copied = " ".join(f"{block[i % 3:]} part{i}" for i in range(9))
+    rows = [(1, prose), (1, prose), (2, None), (3, ""), (4, "a b a b a b " * 20), (5, numbers), (None, prose), (6, copied), (7, prose + " " + "x" * 300_000)]
+    spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as kept").write.parquet(tmp_dir + "/documents.parquet")
+    got = sorted(map(tuple, rules.document_quality_rules(spark, tmp_dir).collect()), key=lambda r: (r[0] or 0, r))
+    texts = {i or 0: t or "" for i, t in rows}
+    for doc_id, *counts, failed, kept in got:
+        n, chars, symbols, lines, repeats = brute(texts[doc_id or 0])
+        assert counts == [n, chars, symbols, lines, repeats]
+        assert failed == (n < 50 or 100 * repeats > 50 * n)
+    assert [r[0] for r in got if r[-1]] == [None, 1, 1] and len(got) == len(rows)
+
+
 def test_filter_keeps_prose_and_columns(spark):
     prose = " ".join(f"word{i} rests" for i in range(60))
     rows = [(1, prose, "a"), (1, prose, "a"), (2, "short", "b"), (3, None, None), (4, "again and again " * 60, "c"),
