@@ -7,33 +7,41 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import periods
 from lakeshore.plans.clickstream import TIMED_EVENTS_CTE
-from lakeshore.session import cut_lineage, read_table, use_utc
+from lakeshore.session import read_table, use_utc
 from lakeshore.sources.envelopes import decode, parse_events
 
 FUNNEL = ("product", "cart", "checkout", "payment", "finalize")
 
 
+def _in_turn(rows: DataFrame, stretch: int | None) -> DataFrame:
+    """Join a user's rows within each stretch of ``stretch`` microseconds, or all, into one: their ``moves`` one after another."""
+    keys = ["user_id"] if stretch is None else ["user_id", F.floor(F.col("at") / stretch)]
+    parts = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "step", "moves"))).alias("parts"), F.min("start").alias("start"))
+    follow = lambda reached, part: F.transform(reached, lambda r: F.get(part["moves"], r))
+    rest = F.expr("slice(parts, 2, size(parts))")
+    return parts.select("user_id", F.col("parts")[0]["at"].alias("at"), F.lit(0).alias("step"),
+                        F.aggregate(rest, F.col("parts")[0]["moves"], follow).alias("moves"), "start")
+
+
 def funnel_users(events: DataFrame, steps: tuple[str, ...] = FUNNEL) -> DataFrame:
     """Users per starting day and step: ``start_date``, ``step_number``, ``step``, ``users``.
 
     A user reaches a step at the earliest event of its name at or after the
-    step before. Each step joins one row per user with the events of its name,
-    so adaptive execution can split a user with very many events over tasks,
-    and the earliest time is combined before it is shuffled. Events without a
-    user or a time take no part; repeated events change nothing.
+    step before. An event moves a user on from one number of steps reached to
+    the next. Such moves can be joined in parts: by minute, then by day, then
+    for the user, so a user with very many events is spread over tasks. Events
+    without a user or a time take no part; repeated events change nothing.
     """
-    moments = events.where(F.col("event_name").isin(*steps) & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    moments = cut_lineage(moments.select("user_id", "event_name", "event_timestamp").distinct(), events.sparkSession, "funnel")
-    of = lambda step: moments.where(F.col("event_name") == step).select("user_id", F.col("event_timestamp").alias("_at"))
-    times = ["t1"]
-    users = of(steps[0]).groupBy("user_id").agg(F.min("_at").alias("t1"))
-    for number, step in enumerate(steps[1:], 2):
-        reached = F.min(F.when(F.col("_at") >= F.col(times[-1]), F.col("_at"))).alias(f"t{number}")
-        users = users.join(of(step), "user_id", "left").groupBy("user_id", *times).agg(reached)
-        times.append(f"t{number}")
-    days = users.groupBy(F.to_date(F.timestamp_micros("t1")).alias("start_date")).agg(*[F.count(t).alias(t) for t in times])
-    rows = [F.struct(F.lit(i).alias("step_number"), F.lit(step).alias("step"), F.col(t).alias("users"))
-            for i, (step, t) in enumerate(zip(steps, times), 1)]
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("event_name")).cast("int")
+    moments = events.where("user_id is not null and event_timestamp is not null").select(
+        "user_id", F.col("event_timestamp").alias("at"), step.alias("step")).where("step > 0").distinct()
+    moves = F.transform(F.sequence(F.lit(0), F.lit(len(steps))), lambda r: F.when(r + 1 == F.col("step"), r + 1).otherwise(r))
+    users = moments.select("*", moves.alias("moves"), F.when(F.col("step") == 1, F.col("at")).alias("start"))
+    for stretch in (60_000_000, 86_400_000_000, None):
+        users = _in_turn(users, stretch)
+    reached = [F.count_if(F.col("moves")[0] >= i).alias(f"s{i}") for i in range(1, len(steps) + 1)]
+    days = users.where("start is not null").groupBy(F.to_date(F.timestamp_micros("start")).alias("start_date")).agg(*reached)
+    rows = [F.struct(F.lit(i).alias("step_number"), F.lit(step).alias("step"), F.col(f"s{i}").alias("users")) for i, step in enumerate(steps, 1)]
     return days.select("start_date", F.inline(F.array(*rows)))
 
 
