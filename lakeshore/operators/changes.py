@@ -178,15 +178,14 @@ def insert_new_rows(target: DataFrame, source: DataFrame, keys: list[str], null_
     """Insert-only merge: source rows (once per key) whose key is not in the target.
 
     An anti-join; the target is never rewritten, only the new rows are returned.
+    Both steps deal the rows out by one struct of the keys, so the source is
+    shuffled once, and only new rows are looked through for copies.
     """
     src = source.where(holds(condition)) if condition is not None else source
-    if dedup_source:
-        src = src.dropDuplicates(keys)
-    if null_safe:
-        t = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            part = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
-            cond = part if cond is None else cond & part
-        return src.join(t, cond, "left_anti")
-    return src.join(target.select(*keys), keys, "left_anti")
+    key = F.struct(*keys)  # structs are equal when their fields are equal or both null
+    src = src.withColumn("_key", key)
+    known = target.select(key.alias("_key"))
+    if not null_safe:
+        known = known.where(" AND ".join(f"_key.`{k}` IS NOT NULL" for k in keys))
+    new = src.join(known, "_key", "left_anti")
+    return (new.dropDuplicates(["_key"]) if dedup_source else new).drop("_key")

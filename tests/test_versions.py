@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshore.operators.changes import (
-    SchemaMismatch, WhenMatchedDelete, WhenMatchedUpdate, WhenNotMatchedInsert,
+    SchemaMismatch, WhenMatchedDelete, WhenMatchedUpdate, WhenNotMatchedInsert, insert_new_rows,
 )
 from lakeshore.operators.versions import ConcurrentChange, ConstraintViolation, VersionNotFound, VersionedTable
 
@@ -166,3 +166,19 @@ def test_column_report_follows_the_table(spark, tmp_dir):
     t.append(spark.sql("SELECT 1L AS id, DATE'2024-01-01' AS day, array(named_struct('a', 'x', 'b', 2L)) AS items"), evolve_schema=True)
     assert [tuple(r) for r in t.columns().orderBy("position").collect()] == [
         (1, "id", "bigint", None), (2, "day", "date", "the `day`"), (3, "items", "array<struct<a:string,b:bigint>>", None)]
+
+
+def test_insert_new_shuffles_the_source_once(spark):
+    source = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, "k", "b"), (3, None, "c")], "id INT, part STRING, v STRING")
+    target = spark.createDataFrame([(3, None), (2, "x")], "id INT, part STRING")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = insert_new_rows(target, source, ["id", "part"], null_safe=True)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the source and the target's keys
+        assert sorted(r.v for r in new.collect()) == ["a", "b"]
+        # a key with a null matches nothing unless nulls count as equal
+        assert sorted(r.v for r in insert_new_rows(target, source, ["id", "part"]).collect()) == ["a", "b", "c"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
