@@ -135,3 +135,25 @@ def test_unfinished_batches_are_not_read_and_columns_widen(spark, tmp_dir):
     assert sorted((r.id, r.code) for r in table.read().collect()) == [(0, None), (1, None), (2, None), (3, "x"), (4, "x"), (5, None)]
     with pytest.raises(SchemaMismatch):
         table.write_batch(spark.range(1).select(F.col("id").cast("string")), 3)
+
+
+def test_many_small_files_are_looked_up_by_few_tasks(spark, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    few = 4 * spark.sparkContext.defaultParallelism
+    for i in range(few + 40):
+        with open(f"{landing}/{i}.json", "w") as f:
+            f.write(f'{{"a": {i}}}\n')
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, counts, seen = spark.conf.get(setting), [], []
+    tracker = spark.sparkContext.statusTracker()
+
+    def on_batch(batch, batch_id):
+        counts.append(batch.count())
+        for job in tracker.getJobIdsForGroup(batch.sparkSession.sparkContext.getLocalProperty("spark.jobGroup.id")):
+            seen.extend(tracker.getStageInfo(s).numTasks for s in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(s))
+
+    ingest.run_available(ingest.json_lines_stream(spark, landing), f"{tmp_dir}/checkpoint", on_batch)
+    assert counts == [few + 40]
+    assert seen and max(seen) <= few
+    assert spark.conf.get(setting) == before
