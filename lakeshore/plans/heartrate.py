@@ -150,8 +150,12 @@ def run_heartrate_pipeline(spark: SparkSession, readings_landing: str, patients_
         def write_enriched(batch: DataFrame, batch_id: int) -> None:
             if enriched.has_batch(batch_id):
                 return
-            counts = [r.asDict() for r in rule_counts(batch, READING_RULES).collect()]
-            enriched.write_batch(keep_passing(batch, READING_RULES), batch_id)
+            rows = batch.persist()  # counting and writing would each run the join and its state updates
+            try:
+                counts = [r.asDict() for r in rule_counts(rows, READING_RULES).collect()]
+                enriched.write_batch(keep_passing(rows, READING_RULES), batch_id)
+            finally:
+                rows.unpersist()
             u.flow_progress("recordings_enriched",
                             spark.read.parquet(enriched.batch_path(batch_id)).count(), counts)
 
